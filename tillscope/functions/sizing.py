@@ -1,0 +1,21 @@
+"""Broadcast only what has a checked size.
+
+A broadcast side is shipped whole to every executor. ``broadcast_if_small``
+counts the rows first (the candidates are materialised dimensions, so the
+count is cheap) and only then adds the hint; beyond the bound the join stays
+a shuffle join, which adaptive execution may still turn into a broadcast when
+the runtime size allows, or split when one key is hot.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
