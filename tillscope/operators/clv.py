@@ -20,6 +20,7 @@ and cannot overflow for customers with many purchase days.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.special import lbeta, lgamma, log_sum_exp
+from ..functions.special import lgamma_sql
 
 
 @dataclass(frozen=True)
@@ -223,61 +224,95 @@ def _minimise(evaluate, x0: np.ndarray, max_iter: int = 300, bound: float = 25.0
     return x, f
 
 
-def _objective_job(frame: DataFrame, loglik, penalty, penalizer: float):
-    """A function of points (log-parameters) to objective values, one Spark job per call."""
+def _objective_job(frame: DataFrame, loglik_sql: str, names: list[str], penalizer: float):
+    """A function of points (log-parameters) to objective values, one Spark job per call.
+
+    ``loglik_sql`` is a query over the view ``{rows}`` with one row per data
+    row and point (the points travel as one exploded array literal, spliced
+    in as ``{points}``) returning ``w, pid, ll``. The text is built once; a
+    call only formats the points into it, so re-planning costs one parse.
+    One weighted sum per point comes back to the driver.
+    """
+    spark = frame.sparkSession
+    view = f"tillscope_fit_{uuid.uuid4().hex}"
+    frame.createOrReplaceTempView(view)
 
     def evaluate(points):
-        thetas = [np.exp(p) for p in points]
-        sums = frame.agg(
-            F.sum("w").alias("n"),
-            *[F.sum(F.col("w") * loglik(th)).alias(f"l{i}") for i, th in enumerate(thetas)],
-        ).first()
-        n = float(sums["n"])
+        thetas = [tuple(float(v) for v in np.exp(p)) for p in points]
+        structs = ", ".join(
+            "named_struct('pid', {}, {})".format(
+                i, ", ".join(f"'{n}', {float(v)!r}D" for n, v in zip(names, th))
+            )
+            for i, th in enumerate(thetas)
+        )
+        query = (
+            f"SELECT pid, sum(w * ll) AS l, sum(w) AS n FROM ("
+            f"{loglik_sql.format(rows=view, points=structs)}) GROUP BY pid"
+        )
+        by_id = {r["pid"]: (r["l"], r["n"]) for r in spark.sql(query).collect()}
         out = []
         for i, th in enumerate(thetas):
-            ll = sums[f"l{i}"]
-            val = -float(ll) / n + penalizer * penalty(th) if ll is not None else float("inf")
+            ll, n = by_id.get(i, (None, None))
+            val = -float(ll) / float(n) + penalizer * float(np.sum(np.square(th))) if ll is not None else float("inf")
             out.append(val if math.isfinite(val) else float("inf"))
         return out
 
     return evaluate
 
 
-def bgnbd_objective_terms(frame: DataFrame, scale: float):
-    """Per-row BG/NBD log-likelihood as a function of (r, A, a, b) with times divided by ``scale``."""
-    x = F.col("x").cast("double")
-    t = F.col("tx").cast("double") / scale
-    u = F.col("T").cast("double") / scale
+BGNBD_NAMES = ["r", "alpha_scaled", "a", "b"]
+GAMMA_GAMMA_NAMES = ["p", "q", "v"]
+
+
+def bgnbd_loglik_sql(scale: float) -> str:
+    """BG/NBD log-likelihood per row and point, times divided by ``scale``."""
+    g = lgamma_sql
+    s = f"{float(scale)!r}D"
+    pieces = (
+        "SELECT w, pt.pid AS pid, CAST(x AS DOUBLE) AS xd, pt.r AS r, "
+        f"{g('pt.r + x')} AS g_rx, {g('pt.r')} AS g_r, {g('pt.a')} AS g_a, {g('pt.a + 1.0D')} AS g_a1, "
+        f"{g('pt.b')} AS g_b, {g('pt.a + pt.b')} AS g_ab, {g('pt.b + x')} AS g_bx, "
+        f"{g('pt.a + pt.b + x')} AS g_abx, "
+        f"CASE WHEN x > 0 THEN {g('pt.b + x - 1.0D')} END AS g_bx1, "
+        "ln(pt.alpha_scaled) AS l_a, "
+        f"ln(CAST(T AS DOUBLE) / {s} + pt.alpha_scaled) AS l_u, "
+        f"ln(CAST(tx AS DOUBLE) / {s} + pt.alpha_scaled) AS l_t "
+        "FROM {rows} LATERAL VIEW explode(array({points})) p AS pt"
+    )
+    terms = (
+        "SELECT w, pid, g_rx - g_r + r * l_a - g_a - g_b + g_ab AS base, "
+        "g_a + g_bx - g_abx - (r + xd) * l_u AS t1, "
+        "CASE WHEN xd > 0 THEN g_a1 + g_bx1 - g_abx - (r + xd) * l_t END AS t2 "
+        f"FROM ({pieces})"
+    )
+    return (
+        "SELECT w, pid, base + CASE WHEN t2 IS NULL THEN t1 "
+        "ELSE greatest(t1, t2) + ln(exp(t1 - greatest(t1, t2)) + exp(t2 - greatest(t1, t2))) END AS ll "
+        f"FROM ({terms})"
+    )
+
+
+def bgnbd_histogram(summary: DataFrame) -> DataFrame:
+    """Customers with equal (frequency, recency, T) share one weighted row."""
+    return summary.groupBy(F.col("frequency").alias("x"), F.col("recency").alias("tx"), "T").agg(
+        F.count(F.lit(1)).cast("double").alias("w")
+    )
 
-    def loglik(theta):
-        r, big_a, a, b = (float(v) for v in theta)
-        const = -math.lgamma(r) + r * math.log(big_a) - (math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b))
-        term1 = lbeta(F.lit(a), F.lit(b) + x) - (F.lit(r) + x) * F.log(F.lit(big_a) + u)
-        term2 = F.when(
-            x > 0,
-            lbeta(F.lit(a + 1.0), F.lit(b - 1.0) + x) - (F.lit(r) + x) * F.log(F.lit(big_a) + t),
-        )
-        return lgamma(F.lit(r) + x) + F.lit(const) + log_sum_exp(term1, term2)
 
-    return loglik
+def _scale_of(hist: DataFrame) -> float:
+    return float(hist.agg(F.max("T")).first()[0] or 1.0) or 1.0
 
 
 def fit_bgnbd(summary: DataFrame, penalizer: float = 0.01) -> BetaGeoParams:
     """Fit r, alpha, a, b by minimising -mean(ln L) + penalizer * (r^2 + A^2 + a^2 + b^2).
 
     Times are divided by s = max T before fitting (A = alpha / s) and alpha is
-    scaled back. Customers with equal (x, recency, T) share one weighted row.
+    scaled back afterwards.
     """
-    hist = (
-        summary.groupBy(F.col("frequency").alias("x"), F.col("recency").alias("tx"), "T")
-        .agg(F.count(F.lit(1)).cast("double").alias("w"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    hist = bgnbd_histogram(summary).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        scale = float(hist.agg(F.max("T")).first()[0] or 1.0) or 1.0
-        evaluate = _objective_job(
-            hist, bgnbd_objective_terms(hist, scale), lambda th: float(np.sum(np.square(th))), penalizer
-        )
+        scale = _scale_of(hist)
+        evaluate = _objective_job(hist, bgnbd_loglik_sql(scale), BGNBD_NAMES, penalizer)
         best, _ = _minimise(evaluate, np.zeros(4))
         r, big_a, a, b = np.exp(best)
         return BetaGeoParams(float(r), float(big_a * scale), float(a), float(b))
@@ -285,36 +320,34 @@ def fit_bgnbd(summary: DataFrame, penalizer: float = 0.01) -> BetaGeoParams:
         hist.unpersist()
 
 
-def gamma_gamma_loglik():
-    x = F.col("x").cast("double")
-    m = F.col("m").cast("double")
-
-    def loglik(theta):
-        p, q, v = (float(z) for z in theta)
-        px = F.lit(p) * x
-        const = -math.lgamma(q) + q * math.log(v)
-        return (
-            lgamma(px + F.lit(q))
-            - lgamma(px)
-            + F.lit(const)
-            + (px - 1.0) * F.log(m)
-            + px * F.log(x)
-            - (px + F.lit(q)) * F.log(x * m + F.lit(v))
-        )
-
-    return loglik
+def gamma_gamma_loglik_sql() -> str:
+    """Gamma-Gamma log-likelihood per row and point (p, q, v)."""
+    g = lgamma_sql
+    inner = (
+        "SELECT w, pt.pid AS pid, CAST(x AS DOUBLE) AS xd, CAST(m AS DOUBLE) AS md, "
+        "pt.p AS p, pt.q AS q, pt.v AS v FROM {rows} LATERAL VIEW explode(array({points})) e AS pt"
+    )
+    return (
+        f"SELECT w, pid, {g('p * xd + q')} - {g('p * xd')} - {g('q')} + q * ln(v) "
+        "+ (p * xd - 1.0D) * ln(md) + p * xd * ln(xd) - (p * xd + q) * ln(xd * md + v) AS ll "
+        f"FROM ({inner})"
+    )
 
 
-def fit_gamma_gamma(summary: DataFrame, penalizer: float = 0.01) -> GammaGammaParams:
-    """Fit p, q, v over customers with frequency > 0 and monetary_value > 0."""
-    rows = (
+def repeat_spend(summary: DataFrame) -> DataFrame:
+    """Customers with frequency > 0 and monetary_value > 0, equal (x, m) weighted together."""
+    return (
         summary.where((F.col("frequency") > 0) & (F.col("monetary_value") > 0))
         .groupBy(F.col("frequency").alias("x"), F.col("monetary_value").alias("m"))
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+
+
+def fit_gamma_gamma(summary: DataFrame, penalizer: float = 0.01) -> GammaGammaParams:
+    """Fit p, q, v over customers with frequency > 0 and monetary_value > 0."""
+    rows = repeat_spend(summary).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        evaluate = _objective_job(rows, gamma_gamma_loglik(), lambda th: float(np.sum(np.square(th))), penalizer)
+        evaluate = _objective_job(rows, gamma_gamma_loglik_sql(), GAMMA_GAMMA_NAMES, penalizer)
         best, _ = _minimise(evaluate, np.zeros(3))
         p, q, v = np.exp(best)
         return GammaGammaParams(float(p), float(q), float(v))
@@ -324,21 +357,15 @@ def fit_gamma_gamma(summary: DataFrame, penalizer: float = 0.01) -> GammaGammaPa
 
 def bgnbd_objective(summary: DataFrame, params: BetaGeoParams, penalizer: float = 0.01) -> float:
     """The BG/NBD fit objective at ``params`` (for checking a fit)."""
-    hist = summary.groupBy(F.col("frequency").alias("x"), F.col("recency").alias("tx"), "T").agg(
-        F.count(F.lit(1)).cast("double").alias("w")
-    )
-    scale = float(hist.agg(F.max("T")).first()[0] or 1.0) or 1.0
+    hist = bgnbd_histogram(summary)
+    scale = _scale_of(hist)
     theta = np.log([params.r, params.alpha / scale, params.a, params.b])
-    evaluate = _objective_job(hist, bgnbd_objective_terms(hist, scale), lambda th: float(np.sum(np.square(th))), penalizer)
-    return evaluate([theta])[0]
+    return _objective_job(hist, bgnbd_loglik_sql(scale), BGNBD_NAMES, penalizer)([theta])[0]
 
 
 def gamma_gamma_objective(summary: DataFrame, params: GammaGammaParams, penalizer: float = 0.01) -> float:
     """The Gamma-Gamma fit objective at ``params``."""
-    rows = summary.where((F.col("frequency") > 0) & (F.col("monetary_value") > 0)).select(
-        F.col("frequency").alias("x"), F.col("monetary_value").alias("m"), F.lit(1.0).alias("w")
-    )
-    evaluate = _objective_job(rows, gamma_gamma_loglik(), lambda th: float(np.sum(np.square(th))), penalizer)
+    evaluate = _objective_job(repeat_spend(summary), gamma_gamma_loglik_sql(), GAMMA_GAMMA_NAMES, penalizer)
     return evaluate([np.log([params.p, params.q, params.v])])[0]
 
 
