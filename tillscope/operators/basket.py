@@ -21,6 +21,16 @@ from pyspark.sql import functions as F
 
 RULE_COLUMNS = ["antecedents", "consequents", "support", "confidence", "lift"]
 
+# Largest outputs one mining pass may produce. Beyond them the thresholds
+# admit more itemsets or rules than can be listed whole, and the job fails
+# with the bound instead of running without end or returning part of them.
+MAX_ITEMSET_BOUND = 100_000_000
+MAX_RULE_CANDIDATES = 500_000_000
+
+
+class RuleExplosionError(RuntimeError):
+    """The thresholds admit more itemsets or rules than can be listed whole."""
+
 
 def _ratio(x: float) -> Fraction:
     return Fraction(str(x))
@@ -74,6 +84,15 @@ def frequent_itemsets(
     if n == 0:
         return basket_df.sparkSession.createDataFrame([], "items array<string>, freq bigint, support double")
     share = _ratio(min_support)
+    min_count = max(1, -(-share.numerator * n // share.denominator))
+    # Each frequent itemset is a subset of at least min_count baskets.
+    subsets = basket_df.agg(F.sum(F.pow(F.lit(2.0), F.size("items")))).first()[0] or 0.0
+    bound = float(subsets) / min_count
+    if bound > MAX_ITEMSET_BOUND:
+        raise RuleExplosionError(
+            f"{n} baskets with min_support={min_support} (at least {min_count} baskets) allow up to "
+            f"{bound:.3g} frequent itemsets; more than can be listed whole"
+        )
     # MLlib keeps freq >= ceil(minSupport * N); ask for slightly less and filter exactly.
     model = FPGrowth(itemsCol="items", minSupport=max(0.0, min_support * (1 - 1e-9))).fit(
         basket_df.select("items")
@@ -88,6 +107,11 @@ def rule_counts(itemsets: DataFrame, n_baskets: int) -> DataFrame:
     """antecedents, consequents, f_s, f_a, f_c, n for every split of every itemset of 2+ items."""
     sets = itemsets.select("items", "freq")
     big = sets.where(F.size("items") >= 2)
+    candidates = big.agg(F.sum(F.pow(F.lit(2.0), F.size("items")) - 2.0)).first()[0] or 0.0
+    if candidates > MAX_RULE_CANDIDATES:
+        raise RuleExplosionError(
+            f"the frequent itemsets split into {candidates:.3g} candidate rules; more than can be listed whole"
+        )
     mask_range = F.expr("sequence(1L, shiftleft(1L, size(items)) - 2L)")
     splits = big.select("items", F.col("freq").alias("f_s"), F.explode(mask_range).alias("mask"))
     rules = splits.select(
@@ -166,8 +190,9 @@ def market_basket_rules(strong: DataFrame) -> DataFrame:
     )
 
 
-def mine_rules(
-    items: DataFrame,
+def _rules_from_baskets(
+    basket_df: DataFrame,
+    n: int,
     n_top: int = 30,
     min_support: float = 0.03,
     min_lift: float = 1.0,
@@ -175,27 +200,41 @@ def mine_rules(
     strong_lift: float = 1.1,
     strong_support: float = 0.02,
 ) -> DataFrame:
-    """Strong rules from customer-item lines: top items, baskets, itemsets, rules."""
-    top = top_items(items, n_top)
-    basket_df = baskets(items, top).checkpoint(eager=True)
-    n = basket_df.count()
     sets = frequent_itemsets(basket_df, min_support, n).checkpoint(eager=True)
     rules = association_rule_counts(sets, n, min_lift)
     return strong_rules(rules, min_confidence, strong_lift, strong_support)
 
 
+def mine_rules(items: DataFrame, n_top: int = 30, **params) -> DataFrame:
+    """Strong rules from customer-item lines: top items, baskets, itemsets, rules."""
+    top = top_items(items, n_top)
+    basket_df = baskets(items, top).checkpoint(eager=True)
+    return _rules_from_baskets(basket_df, basket_df.count(), n_top=n_top, **params)
+
+
 def market_basket_rules_by_region(items_with_region: DataFrame, **params) -> DataFrame:
     """region, antecedents, consequents, support, confidence, lift mined per customer region.
 
     Each region has its own top items, basket count and thresholds. The loop
     runs over the distinct regions of the customers (bounded by the store
-    master, not by sales); every pass is a distributed mining job.
+    master, not by sales); every pass is a distributed mining job. In a region
+    with few baskets one or two baskets meet the support threshold, so every
+    subset they share is frequent; when that output cannot be listed whole the
+    job fails naming the region rather than returning part of it.
     """
+    n_top = params.get("n_top", 30)
     regions = [r[0] for r in items_with_region.select("region").distinct().collect()]
     parts = []
     for region in regions:
         cond = F.col("region").isNull() if region is None else F.col("region") == F.lit(region)
-        rules = mine_rules(items_with_region.where(cond).select("customer_id", "item_name"), **params)
+        lines = items_with_region.where(cond).select("customer_id", "item_name")
+        top = top_items(lines, n_top)
+        basket_df = baskets(lines, top).checkpoint(eager=True)
+        n = basket_df.count()
+        try:
+            rules = _rules_from_baskets(basket_df, n, **params)
+        except RuleExplosionError as err:
+            raise RuleExplosionError(f"region {region!r}: {err}") from err
         parts.append(rules.select(F.lit(region).cast("string").alias("region"), *RULE_COLUMNS))
     if not parts:
         return items_with_region.sparkSession.createDataFrame(
