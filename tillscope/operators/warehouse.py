@@ -118,7 +118,11 @@ def judge_sales(raw_sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     dimensions are broadcast after a size check; customer and time are
     joined by shuffle (adaptive execution splits a hot customer).
     """
-    marked = mark_redeliveries(raw_sales)
+    return judge_marked(mark_redeliveries(raw_sales), dims)
+
+
+def judge_marked(marked: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """``judge_sales`` for rows that already carry the ``redelivered`` flag."""
     pay = broadcast_if_small(
         dims["dim_payments"].select("payment_id", "payment_key", "payment_type")
     )
@@ -156,6 +160,11 @@ def fact_sales(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNull()).select(*FACT_COLUMNS)
 
 
+def fact_sales_of_valid(valid: DataFrame) -> DataFrame:
+    """The fact columns of wide valid rows."""
+    return valid.select(*FACT_COLUMNS)
+
+
 def valid_sales(judged: DataFrame) -> DataFrame:
     """Valid rows in a wide form: natural ids, keys, parsed time and attributes."""
     return judged.where(F.col("reason").isNull()).drop("reason", "redelivered")
