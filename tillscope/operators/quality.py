@@ -16,6 +16,33 @@ from ..sources.raw import MASTER_IDS, SALE_CONTENT
 from .warehouse import SALE_CHECKS
 
 
+# Reference SQL (DuckDB, over views named as the raw tables) of the two raw-table audits.
+SALES_REDELIVERY_AUDIT_SQL = """
+WITH g AS (
+  SELECT order_id, payment_id, customer_id, time_id, item_id, store_id, quantity, unit, unit_price, total_price,
+         loaded_at, count(*) AS c
+  FROM raw_sales
+  GROUP BY ALL
+),
+m AS (
+  SELECT *, loaded_at > min(loaded_at) OVER (
+    PARTITION BY order_id, payment_id, customer_id, time_id, item_id, store_id, quantity, unit, unit_price, total_price
+  ) AS later
+  FROM g
+)
+SELECT loaded_at, CAST(sum(c) AS BIGINT) AS rows, CAST(sum(c - 1) AS BIGINT) AS repeated_in_load,
+       CAST(sum(CASE WHEN later THEN c ELSE 0 END) AS BIGINT) AS redelivered
+FROM m GROUP BY loaded_at
+"""
+
+UNIQUE_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, {id_col} AS id, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(DISTINCT t) AS BIGINT) AS n_distinct
+FROM (SELECT {id_col}, {table} AS t FROM {table}) GROUP BY {id_col} HAVING count(*) >= 2"""
+    for table, id_col in MASTER_IDS.items()
+)
+
+
 def unique_key_violations(raw: dict[str, DataFrame]) -> DataFrame:
     """table_name, id, n, n_distinct for every master id on two or more rows."""
     parts = []

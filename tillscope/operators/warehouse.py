@@ -44,6 +44,23 @@ FACT_COLUMNS = [
 ]
 
 
+def _dimension_sql(table: str, id_col: str, key_col: str, cols: str) -> str:
+    return f"""
+WITH rows AS (SELECT DISTINCT {cols} FROM {table} WHERE {id_col} IS NOT NULL),
+ok AS (SELECT * FROM rows WHERE {id_col} IN (SELECT {id_col} FROM rows GROUP BY {id_col} HAVING count(*) = 1))
+SELECT CAST(row_number() OVER (ORDER BY {id_col}) AS BIGINT) AS {key_col}, * FROM ok
+"""
+
+
+# Reference SQL (DuckDB, over views named as the raw tables) of three dimensions.
+DIM_STORE_SQL = _dimension_sql("raw_store", "store_id", "store_key", "store_id, region, district, upazila")
+DIM_PAYMENTS_SQL = _dimension_sql("raw_payment", "payment_id", "payment_key", "payment_id, payment_type, bank_name")
+DIM_ITEM_SQL = _dimension_sql(
+    "raw_item", "item_id", "item_key",
+    "item_id, item_name, category, description, price, manufacture_country, supplier, unit",
+)
+
+
 def consistent_rows(df: DataFrame, id_col: str) -> DataFrame:
     """One row per id whose rows all agree; ids with conflicting rows are dropped.
 
