@@ -26,13 +26,13 @@ RADIUS = 19
 FOUND = "doc_id long, item_id long, similarity double, first_word long, n_words long"
 
 _BLOCKS = 4
-_LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+_LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the words, with A to Z in lower case; ASCII punctuation separates words like white space."""
-    words = (text or "").encode("utf-8", "surrogatepass").translate(_LETTERS).split()
+    """Hashes of the words in lower case; ASCII punctuation separates words like white space."""
+    words = (text or "").lower().encode("utf-8", "surrogatepass").translate(_LETTERS).split()
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
@@ -144,7 +144,7 @@ def find_benchmark_passages(
     ``text``. A document quotes an item if one of its windows of as many words
     as the item has (the whole text, if it is shorter) reaches ``threshold`` in
     the similarity of shingles: repeats shared, divided by repeats in either.
-    Words are compared with A to Z in lower case and without ASCII punctuation.
+    Words are compared in lower case and without ASCII punctuation.
 
     Returns ``doc_id``, ``item_id``, and the ``similarity``, ``first_word`` and
     ``n_words`` of the best window, one row for each row of ``docs`` and of
