@@ -15,6 +15,7 @@ from tillscope.llm import stages
 from tillscope.llm.common import keep_table
 
 STAGES = [
+    ("language identification", stages.with_a_language),
     ("line dedup", stages.without_repeated_lines),
     ("near dedup", stages.one_of_each_group),
     ("benchmark decontamination", stages.without_benchmark_passages),

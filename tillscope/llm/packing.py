@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from tokenizers import Tokenizer
 from .common import keep_table
 
 #: Tokens in a shard, which bounds the memory of a task.
-SHARD_TOKENS = 1 << 22
+SHARD_TOKENS = 1 << 21
 #: A seed asks for neighbours by its rarest terms, and looks at so many neighbours.
 QUERY_TERMS, NEIGHBOURS = 32, 64
 #: Words whose ids a task remembers.
@@ -34,19 +35,42 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 def encoder(tokenizer_json: str, end_id: int) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their token ids, 32-bit little-endian, each closed by ``end_id``.
 
-    It encodes each distinct word once. This suits tokenizers that drop white
-    space and never merge across it.
+    It suits tokenizers that lower-case, drop white space and never merge
+    across it or from letters to marks. Each distinct stem of a word is encoded
+    once: the word in lower case, without full stops or commas at its end.
     """
     tokenizer, known = Tokenizer.from_str(tokenizer_json), {}
+    vocabulary = tokenizer.get_vocab()
+    closing = np.zeros(max(vocabulary.values()) + 1, bool)
+    closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
     end = np.uint32(end_id).astype("<u4").tobytes()
 
+    def encode_stems(stems: list[str]) -> None:
+        # A run of letters has one closing token, so many of them can be encoded as one text.
+        letters = [s for s in stems if s.isalpha()]
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.nonzero(closing[ids])[0] + 1 if len(ids) else ids
+        if len(ends) == len(letters):
+            coded, starts = ids.tobytes(), [0, *(4 * ends).tolist()]
+            known.update(zip(letters, (coded[a:b] for a, b in pairwise(starts)), strict=True))
+            stems = [s for s in stems if not s.isalpha()]
+        for stem, own in zip(stems, tokenizer.encode_batch_fast(stems, add_special_tokens=False), strict=True):
+            known[stem] = np.array(own.ids, "<u4").tobytes()
+
     def encode(texts: list[str]) -> list[bytes]:
         words = [_WORD.findall(text or "") for text in texts]
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        new = list(set().union(*words).difference(known))
-        for word, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(coded.ids, "<u4").tobytes()
+        parts = {}
+        for word in set().union(*words).difference(known):
+            stem = word.rstrip(".,")
+            if not stem or not stem[-1].isalpha():
+                stem = word
+            parts[word] = (stem.lower() if stem.isascii() else stem), word[len(stem) :]
+        encode_stems(list({p for pair in parts.values() for p in pair if p}.difference(known)))
+        known[""] = b""
+        for word, (stem, marks) in parts.items():
+            known[word] = known[stem] + known[marks]
         return [b"".join(map(known.__getitem__, w)) + end for w in words]
 
     return encode

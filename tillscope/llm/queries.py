@@ -11,10 +11,21 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, golay_dedup, line_dedup, packing, url_rules
+from . import (
+    automaton_dedup,
+    decontamination,
+    golay_dedup,
+    html_text,
+    inner_products,
+    language_id,
+    line_dedup,
+    packing,
+    suffix_array_dedup,
+    url_rules,
+)
 
 #: Host, path and verdict of the example rules.
 URL_RULES = [
@@ -71,3 +82,53 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def held_out() -> Column:
+    """Whether a document is in the fifth that no language is learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def learned_languages(docs: DataFrame) -> language_id.ByteTagger:
+    """A language tagger trained on documents that are not held out."""
+    return language_id.learn_languages(docs.where(~held_out()))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, and whether it was held out from learning."""
+    docs = _table(spark, folder, "documents")
+    tagged = language_id.identify_languages(docs.select("doc_id", "text"), learned_languages(docs))
+    return tagged.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = _table(spark, folder, "pages")
+    texts = html_text.extract_text(pages, html_text.learn_blocks(pages))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 largest inner products of every fiftieth embedding, in units of 1/256 for each component."""
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    vectors = _table(spark, folder, "embeddings").where(F.forall("embedding", finite))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return inner_products.top_inner_products(
+        vectors.select("vec_id", scaled.alias("vector")), F.col("vec_id") % 50 == 0, k=5
+    )
+
+
+def repeated_string_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from every document because 400 in a row occur elsewhere, the first copy included."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return suffix_array_dedup.drop_repeated_strings(docs, length=400, keep_first=False).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def copied_passage_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Words removed from every document because 20 in a row occurred before."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return automaton_dedup.drop_copied_passages(docs, window=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )

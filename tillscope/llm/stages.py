@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from .common import keep_table
 from .decontamination import find_benchmark_passages
 from .golay_dedup import near_duplicates
+from .language_id import UNKNOWN, identify_languages
 from .line_dedup import drop_repeated_lines
 from .packing import pack_documents
-from .queries import word_tokenizer
+from .queries import learned_languages, word_tokenizer
+
+
+def with_a_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Leave out documents in no language: those without text or without a letter."""
+    tagged = identify_languages(docs, learned_languages(docs))
+    return tagged.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
