@@ -152,7 +152,8 @@ def _compared(hot: DataFrame, windows: Windows, kind: np.dtype, keep_first: bool
                         rows.append((doc_id, start + i, xxhash.xxh3_128_digest(own[i : i + windows.length])))
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "hash"])
 
-    every = hot.mapInPandas(hashed, "doc_id long, start int, hash binary")
+    # Contexts of one run lie together; dealt out anew, all tasks have as many windows.
+    every = hot.repartition("doc_id", "start").mapInPandas(hashed, "doc_id long, start int, hash binary")
     repeated = keep_table(
         every.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
         .where("n > 1").select("hash", "first"),
