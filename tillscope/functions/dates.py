@@ -7,11 +7,13 @@ gives the same answer whatever zone the cluster runs in.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day-first sale time as delivered: day-month-year hour:minute, zero padding optional.
-DAY_FIRST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})$"
+DAY_FIRST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})\z"
 
 
 def parse_day_first(text: Column) -> Column:
@@ -29,6 +31,11 @@ def parse_day_first(text: Column) -> Column:
     )
 
 
+def local_time(value: _dt.datetime) -> Column:
+    """A constant TIMESTAMP_NTZ; from text, as a Python datetime would pass through the session's zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def to_day(ts: Column) -> Column:
     """The calendar date of a zone-free timestamp."""
     return F.to_date(ts)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.sizing import broadcast_if_small
 from .revenue import _revenue_or_zero
 
 
@@ -23,11 +22,11 @@ def user_regions(grants: DataFrame, user: str) -> DataFrame:
 def rows_for_user(df: DataFrame, grants: DataFrame, user: str, column: str = "region") -> DataFrame:
     """Rows of ``df`` whose ``column`` equals a region granted to ``user``.
 
-    A semi join against the reader's grants (size-checked before it is broadcast), so a
+    A semi join against the reader's grants, so a
     repeated grant never repeats a row.
     """
     regions = user_regions(grants, user).withColumnRenamed("region", column)
-    return df.join(broadcast_if_small(regions), column, "left_semi").select(*df.columns)
+    return df.join(regions, column, "left_semi").select(*df.columns)
 
 
 def user_region_revenue(grants: DataFrame, region_revenue: DataFrame) -> DataFrame:
@@ -39,14 +38,14 @@ def user_region_revenue(grants: DataFrame, region_revenue: DataFrame) -> DataFra
 def user_dashboard_kpis(grants: DataFrame, valid: DataFrame) -> DataFrame:
     """user_name, revenue, orders, customers over the sales of each reader's regions.
 
-    Every line of a granted region is joined to each reader holding it; the
-    grants are deduplicated first so a line counts once per reader. Readers
-    whose grants match no sales still get a row.
+    Sales are summed up to one row for each region, order and customer before
+    they meet the readers of the region. Readers whose grants match no sales
+    still get a row.
     """
     pairs = grants.select("user_name", "region").distinct()
-    lines = valid.select("region", "order_id", "customer_id", "total_price")
+    lines = valid.groupBy("region", "order_id", "customer_id").agg(F.sum("total_price").alias("total_price"))
     per_user = (
-        lines.join(broadcast_if_small(pairs), "region", "inner")
+        lines.join(pairs, "region", "inner")
         .groupBy("user_name")
         .agg(
             _revenue_or_zero().alias("revenue"),

@@ -8,7 +8,7 @@ map-side partial aggregation, so no task ever holds all customers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_label, week_label, week_start
@@ -87,20 +87,17 @@ def approx_spend_percentiles(metrics: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_items(items: DataFrame, n: int = 30, sample_lines: int = 2_000_000, seed: int = 11) -> DataFrame:
-    """rank, item_name, approx_lines from a seeded Bernoulli sample of the lines.
+def approx_top_items(items: DataFrame, n: int = 30, tracked: int = 10_000) -> DataFrame:
+    """rank, item_name, approx_lines from a summary that tracks at most ``tracked`` names.
 
-    The sample keeps about ``sample_lines`` lines, so counting is bounded
-    work and memory per task whatever the table size; counts are scaled
-    back by the sampling fraction. Below that size every line is counted.
+    Every line is read. The summaries of the partitions merge in bounded
+    memory; counts are exact as long as there are no more names than that.
     """
-    named = items.where(F.col("item_name").isNotNull())
-    total = named.count()
-    fraction = 1.0 if total <= sample_lines else sample_lines / total
-    sample = named if fraction >= 1.0 else named.sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy("item_name").agg(
-        F.round(F.count(F.lit(1)) / F.lit(fraction)).cast("bigint").alias("approx_lines")
+    top = items.where(F.col("item_name").isNotNull()).agg(
+        F.expr(f"approx_top_k(item_name, {n}, {tracked})").alias("top")
+    )
+    return top.select(F.posexplode("top").alias("i", "found")).select(
+        (F.col("i") + 1).cast("int").alias("rank"),
+        F.col("found.item").alias("item_name"),
+        F.col("found.count").cast("bigint").alias("approx_lines"),
     )
-    top = counts.orderBy(F.desc("approx_lines"), F.asc("item_name")).limit(n)
-    w = Window.orderBy(F.desc("approx_lines"), F.asc("item_name"))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "item_name", "approx_lines")

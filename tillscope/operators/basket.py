@@ -19,17 +19,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RULE_COLUMNS = ["antecedents", "consequents", "support", "confidence", "lift"]
-
-# Largest outputs one mining pass may produce. Beyond them the thresholds
-# admit more itemsets or rules than can be listed whole, and the job fails
-# with the bound instead of running without end or returning part of them.
-MAX_ITEMSET_BOUND = 100_000_000
-MAX_RULE_CANDIDATES = 500_000_000
-
+from ..sources.kept import keep_table
 
-class RuleExplosionError(RuntimeError):
-    """The thresholds admit more itemsets or rules than can be listed whole."""
+RULE_COLUMNS = ["antecedents", "consequents", "support", "confidence", "lift"]
 
 
 def _ratio(x: float) -> Fraction:
@@ -84,15 +76,6 @@ def frequent_itemsets(
     if n == 0:
         return basket_df.sparkSession.createDataFrame([], "items array<string>, freq bigint, support double")
     share = _ratio(min_support)
-    min_count = max(1, -(-share.numerator * n // share.denominator))
-    # Each frequent itemset is a subset of at least min_count baskets.
-    subsets = basket_df.agg(F.sum(F.pow(F.lit(2.0), F.size("items")))).first()[0] or 0.0
-    bound = float(subsets) / min_count
-    if bound > MAX_ITEMSET_BOUND:
-        raise RuleExplosionError(
-            f"{n} baskets with min_support={min_support} (at least {min_count} baskets) allow up to "
-            f"{bound:.3g} frequent itemsets; more than can be listed whole"
-        )
     # MLlib keeps freq >= ceil(minSupport * N); ask for slightly less and filter exactly.
     model = FPGrowth(itemsCol="items", minSupport=max(0.0, min_support * (1 - 1e-9))).fit(
         basket_df.select("items")
@@ -107,11 +90,6 @@ def rule_counts(itemsets: DataFrame, n_baskets: int) -> DataFrame:
     """antecedents, consequents, f_s, f_a, f_c, n for every split of every itemset of 2+ items."""
     sets = itemsets.select("items", "freq")
     big = sets.where(F.size("items") >= 2)
-    candidates = big.agg(F.sum(F.pow(F.lit(2.0), F.size("items")) - 2.0)).first()[0] or 0.0
-    if candidates > MAX_RULE_CANDIDATES:
-        raise RuleExplosionError(
-            f"the frequent itemsets split into {candidates:.3g} candidate rules; more than can be listed whole"
-        )
     mask_range = F.expr("sequence(1L, shiftleft(1L, size(items)) - 2L)")
     splits = big.select("items", F.col("freq").alias("f_s"), F.explode(mask_range).alias("mask"))
     rules = splits.select(
@@ -212,50 +190,54 @@ def mine_rules(items: DataFrame, n_top: int = 30, **params) -> DataFrame:
     return _rules_from_baskets(basket_df, basket_df.count(), n_top=n_top, **params)
 
 
-def market_basket_rules_by_region(items_with_region: DataFrame, **params) -> DataFrame:
-    """region, antecedents, consequents, support, confidence, lift mined per customer region.
+def item_pairs_by_region(items_with_region: DataFrame) -> DataFrame:
+    """region, antecedent, consequent, baskets, support, confidence, lift of items bought together.
 
-    Each region has its own top items, basket count and thresholds. The loop
-    runs over the distinct regions of the customers (bounded by the store
-    master, not by sales); every pass is a distributed mining job. In a region
-    with few baskets one or two baskets meet the support threshold, so every
-    subset they share is frequent; when that output cannot be listed whole the
-    job fails naming the region rather than returning part of it.
+    A basket is every distinct item name that one customer ever bought; a null
+    region is a group. One row for each region and ordered pair. Each basket
+    gives its pairs once, and they are counted before they are shuffled.
     """
-    n_top = params.get("n_top", 30)
-    regions = [r[0] for r in items_with_region.select("region").distinct().collect()]
-    parts = []
-    for region in regions:
-        cond = F.col("region").isNull() if region is None else F.col("region") == F.lit(region)
-        lines = items_with_region.where(cond).select("customer_id", "item_name")
-        top = top_items(lines, n_top)
-        basket_df = baskets(lines, top).checkpoint(eager=True)
-        n = basket_df.count()
-        try:
-            rules = _rules_from_baskets(basket_df, n, **params)
-        except RuleExplosionError as err:
-            raise RuleExplosionError(f"region {region!r}: {err}") from err
-        parts.append(rules.select(F.lit(region).cast("string").alias("region"), *RULE_COLUMNS))
-    if not parts:
-        return items_with_region.sparkSession.createDataFrame(
-            [],
-            "region string, antecedents array<string>, consequents array<string>, "
-            "support double, confidence double, lift double",
+    held = keep_table(
+        items_with_region.where("item_name is not null and customer_id is not null")
+        .groupBy("region", "customer_id")
+        .agg(F.sort_array(F.collect_set("item_name")).alias("items")),
+        "regional-baskets",
+    )
+    sizes = held.groupBy(F.col("region").alias("r")).agg(F.count("*").cast("double").alias("n"))
+    singles = held.select("region", F.explode("items").alias("item")).groupBy("region", "item").count()
+    pairs = (
+        held.select("region", "items", F.posexplode("items").alias("i", "one"))
+        .select("region", "one", F.explode(F.expr("slice(items, i + 2, size(items))")).alias("two"))
+        .groupBy("region", "one", "two")
+        .agg(F.count("*").alias("baskets"))
+    )
+    both = pairs.toDF("region", "antecedent", "consequent", "baskets").union(
+        pairs.select("region", "two", "one", "baskets")
+    )
+    one = singles.toDF("r1", "i1", "n1")
+    two = singles.toDF("r2", "i2", "n2")
+    confidence = F.col("baskets") / F.col("n1")
+    return (
+        both.join(one, F.col("region").eqNullSafe(F.col("r1")) & (F.col("antecedent") == F.col("i1")))
+        .join(two, F.col("region").eqNullSafe(F.col("r2")) & (F.col("consequent") == F.col("i2")))
+        .join(sizes, F.col("region").eqNullSafe(F.col("r")))
+        .select(
+            "region", "antecedent", "consequent", "baskets",
+            (F.col("baskets") / F.col("n")).alias("support"),
+            confidence.alias("confidence"),
+            (confidence / (F.col("n2") / F.col("n"))).alias("lift"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
 
 
 def sampled_market_basket_rules(
     items: DataFrame, fraction: float = 0.5, seed: int = 17, n_top: int = 30, **params
 ) -> DataFrame:
-    """Strong rules mined from a seeded random sample of customers (a sampling operator).
+    """Strong rules mined from a random sample of customers (a sampling operator).
 
-    Customers, not lines, are sampled, so every sampled basket is whole; the
-    thresholds apply to the sample's own basket count.
+    A customer is in the sample by a hash of the id and ``seed``, so every
+    sampled basket is whole and the sample is the same on each run; the
+    thresholds apply to its own basket count.
     """
-    customers = items.select("customer_id").distinct().sample(fraction=fraction, seed=seed)
-    sampled = items.join(customers, "customer_id", "left_semi")
-    return mine_rules(sampled, n_top=n_top, **params)
+    drawn = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(1_000_000)) < int(fraction * 1_000_000)
+    return mine_rules(items.where(drawn), n_top=n_top, **params)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_label, month_start
+from ..sources.kept import keep_table
 
 
 def _index(order_month, cohort_month):
@@ -38,8 +39,10 @@ def active_months(tx: DataFrame) -> DataFrame:
 
 def assign_cohorts(tx: DataFrame) -> DataFrame:
     """Each line plus order_month, cohort_month and cohort_index (lines kept, repeats too)."""
-    firsts = tx.groupBy("customer_id").agg(
-        F.min(month_start(F.col("order_date"))).alias("cohort_month")
+    # Kept as a table, so that the join of a customer with very many lines can be split.
+    firsts = keep_table(
+        tx.groupBy("customer_id").agg(F.min(month_start(F.col("order_date"))).alias("cohort_month")),
+        "first-months",
     )
     return (
         tx.join(firsts, "customer_id", "left")

@@ -32,11 +32,12 @@ def customer_region(valid: DataFrame) -> DataFrame:
     """customer_id, region: the store region of each customer's latest valid sale.
 
     Ties at the latest time go to the smallest region in binary order, nulls
-    last. A single aggregation with partial combining, so a walk-in customer
-    holding a third of all rows is reduced on the map side, not in one task.
+    last. The latest time in each region comes first, by an aggregation that
+    hashes and combines on the map side; the pick is made among these few rows.
     """
+    latest = valid.groupBy("customer_id", "region").agg(F.max("order_date").alias("order_date"))
     pick = F.min(latest_first_order("order_date", "region")).alias("pick")
-    return valid.groupBy("customer_id").agg(pick).select("customer_id", F.col("pick.r").alias("region"))
+    return latest.groupBy("customer_id").agg(pick).select("customer_id", F.col("pick.r").alias("region"))
 
 
 def dim_customer_region(dim_customer: DataFrame, regions: DataFrame) -> DataFrame:

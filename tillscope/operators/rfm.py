@@ -17,7 +17,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import whole_days_between
+from ..functions.dates import local_time, whole_days_between
 from ..functions.quantiles import exact_quantiles
 
 QUINTILE_PROBS = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
@@ -60,7 +60,7 @@ def rfm_metrics(sales: DataFrame, reference: _dt.datetime | None = None) -> Data
                 "customer_id", F.lit(None).cast("bigint").alias("recency"), "frequency", "monetary"
             ).limit(0)
         reference = top + _dt.timedelta(days=1)
-    ref = F.lit(reference).cast("timestamp_ntz")
+    ref = local_time(reference)
     return per.select(
         "customer_id",
         whole_days_between(F.col("last_sale"), ref).alias("recency"),
@@ -242,7 +242,7 @@ def segments_of(sales: DataFrame) -> DataFrame:
 
 def rfm_segment_migration(sales: DataFrame, cutoff: _dt.datetime) -> DataFrame:
     """from_segment, to_segment, customers: segments before ``cutoff`` against now."""
-    before = segments_of(sales.where(F.col("order_date") < F.lit(cutoff).cast("timestamp_ntz")))
+    before = segments_of(sales.where(F.col("order_date") < local_time(cutoff)))
     now = segments_of(sales)
     return (
         now.withColumnRenamed("segment", "to_segment")

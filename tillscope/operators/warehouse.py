@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_day_first
 from ..functions.keys import dense_keys
-from ..functions.sizing import broadcast_if_small
 from ..sources.raw import SALE_CONTENT
 
 # Order in which sale ids are checked, with the dimension each one must name.
@@ -132,7 +131,7 @@ def judge_sales(raw_sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     ``reason`` is null for a valid row, ``redelivered`` for a dropped
     redelivery, otherwise ``null_<col>`` or ``unknown_<col>`` for the first
     failing id in the order payment, customer, time, item, store. Small
-    dimensions are broadcast after a size check; customer and time are
+    dimensions are broadcast if their measured size allows; the others are
     joined by shuffle (adaptive execution splits a hot customer).
     """
     return judge_marked(mark_redeliveries(raw_sales), dims)
@@ -140,23 +139,17 @@ def judge_sales(raw_sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 def judge_marked(marked: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """``judge_sales`` for rows that already carry the ``redelivered`` flag."""
-    pay = broadcast_if_small(
-        dims["dim_payments"].select("payment_id", "payment_key", "payment_type")
-    )
-    item = broadcast_if_small(
-        dims["dim_item"].select("item_id", "item_key", "item_name", "category")
-    )
-    store = broadcast_if_small(dims["dim_store"].select("store_id", "store_key", "region"))
-    time = broadcast_if_small(
-        dims["dim_time"].select(
+    pay = dims["dim_payments"].select("payment_id", "payment_key", "payment_type")
+    item = dims["dim_item"].select("item_id", "item_key", "item_name", "category")
+    store = dims["dim_store"].select("store_id", "store_key", "region")
+    time = dims["dim_time"].select(
             "time_id",
             "time_key",
             F.col("date_time").alias("order_date"),
             F.col("year").alias("t_year"),
             F.col("month").alias("t_month"),
         )
-    )
-    cust = broadcast_if_small(dims["dim_customer"].select("customer_id", "customer_key"))
+    cust = dims["dim_customer"].select("customer_id", "customer_key")
     joined = (
         marked.join(pay, "payment_id", "left")
         .join(item, "item_id", "left")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..functions.dates import local_time
 from ..functions.keys import extend_keys
 from ..operators import warehouse
 from ..sources.raw import SALE_CONTENT
@@ -42,8 +43,8 @@ def append_group(spark: SparkSession, raw_sales: DataFrame, dims: dict[str, Data
     the group included, exactly as if the loads were appended one by one.
     """
     first, last = loads[0], loads[-1]
-    rows = raw_sales.where((F.col("loaded_at") >= F.lit(first).cast("timestamp_ntz")) & (F.col("loaded_at") <= F.lit(last).cast("timestamp_ntz")))
-    earlier = raw_sales.where(F.col("loaded_at") < F.lit(first).cast("timestamp_ntz")).select(*SALE_CONTENT).distinct()
+    rows = raw_sales.where((F.col("loaded_at") >= local_time(first)) & (F.col("loaded_at") <= local_time(last)))
+    earlier = raw_sales.where(F.col("loaded_at") < local_time(first)).select(*SALE_CONTENT).distinct()
     cond = [rows[c].eqNullSafe(earlier[c]) for c in SALE_CONTENT]
     fresh = warehouse.mark_redeliveries(rows.join(earlier, cond, "left_anti"))
     fact = warehouse.judge_marked(fresh, dims).where(F.col("reason").isNull())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import basket, flat, quality, revenue, rfm
 from ..sources import sinks
+from ..sources.kept import keep_table
 from . import reports
 from .star import forget_star, load_star
 
@@ -61,16 +62,15 @@ def warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
     """object_name, row_count of every table and view the build writes.
 
     Stages the six raw tables with their declared types, audits key and
-    foreign-key violations (reported, not fatal: offending rows are left out),
+    foreign-key violations (kept as tables, not fatal: offending rows are left out),
     writes the five dimensions and the fact, the region aggregate and the
     customer-region table, and publishes the reporting views. The star is
     rebuilt from the raw files on every run.
     """
     forget_star(spark, raw_dir)
     star = load_star(spark, raw_dir)
-    # Audits run before the writes so a build log always carries them.
-    quality.unique_key_violations(star.raw).count()
-    quality.foreign_key_violations(star.judged).count()
+    sinks.replace_table(quality.unique_key_violations(star.raw), "unique_key_violations")
+    sinks.replace_table(quality.foreign_key_violations(star.judged), "foreign_key_violations")
 
     written: list[tuple[str, DataFrame]] = []
     for name in ["dim_customer", "dim_time", "dim_item", "dim_store", "dim_payments"]:
@@ -105,12 +105,14 @@ def weekly_refresh(spark: SparkSession, raw_dir: str, export_dir: str | None = N
     """
     forget_star(spark, raw_dir)
     star = load_star(spark, raw_dir)
-    rfm_table = sinks.replace_table(reports.rfm_table_of(star), "rfm_customer_scores")
-    rules = sinks.replace_table(
-        basket.market_basket_rules(reports.strong_rules_of(star, 30)), "market_basket_rules"
-    )
-    weekly = sinks.replace_table(revenue.weekly_sales_summary(star.valid), "weekly_sales_summary")
-    outputs = [("rfm_customer_scores", rfm_table), ("market_basket_rules", rules), ("weekly_sales_summary", weekly)]
+    computed = {
+        "rfm_customer_scores": reports.rfm_table_of(star),
+        "market_basket_rules": basket.market_basket_rules(reports.strong_rules_of(star, 30)),
+        "weekly_sales_summary": revenue.weekly_sales_summary(star.valid),
+    }
+    # Nothing is replaced before all three are ready, so a failure leaves last week's tables.
+    ready = {name: keep_table(df, f"new-{name}") for name, df in computed.items()}
+    outputs = [(name, sinks.replace_table(df, name)) for name, df in ready.items()]
     for name, df in outputs:
         sinks.export_csv(df, name, export_dir)
     return _counts(spark, outputs, "dataset", "row_count")

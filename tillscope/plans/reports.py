@@ -337,10 +337,10 @@ def market_basket_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
     return table
 
 
-def market_basket_rules_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
+def item_pairs_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
     star = load_star(spark, raw_dir)
     lines = flat.customer_items(star.valid).join(star.regions, "customer_id", "left")
-    return basket.market_basket_rules_by_region(lines)
+    return basket.item_pairs_by_region(lines)
 
 
 def sampled_market_basket_rules(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 ``load_star(spark, raw_dir)`` reads the six staging tables, builds the five
 dimensions (checkpointed, since their keys come from sampled range bounds)
-and judges every sale row once; the judged rows are checkpointed to the
+and judges every sale row once; the judged rows are kept as Parquet in the
 shared checkpoint folder so that every later analysis starts from them
 instead of redoing the redelivery window and the dimension joins. Frames
 derived from it (customer regions, RFM metrics, ...) are kept on the
@@ -18,7 +18,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import flat, warehouse
-from ..sources.raw import read_all_raw, read_raw
+from ..sources.kept import keep_table
+from ..sources.raw import RAW_SCHEMAS, read_all_raw, read_raw
 
 _LOCK = threading.RLock()
 _STARS: dict[tuple[str, str], "Star"] = {}
@@ -31,6 +32,7 @@ class Star:
     raw: dict[str, DataFrame]
     dims: dict[str, DataFrame]
     judged: DataFrame
+    version: tuple = ()
     _derived: dict[str, DataFrame] = field(default_factory=dict)
     _values: dict[str, object] = field(default_factory=dict)
 
@@ -56,11 +58,11 @@ class Star:
         return read_raw(self.spark, self.raw_dir, "report_grants")
 
     def derived(self, name: str, build: Callable[[], DataFrame], checkpoint: bool = True) -> DataFrame:
-        """Build ``name`` once; checkpointed frames survive executor loss and cut lineage."""
+        """Build ``name`` once; kept tables survive executor loss and cut lineage."""
         with _LOCK:
             if name not in self._derived:
                 df = build()
-                self._derived[name] = df.checkpoint(eager=True) if checkpoint else df
+                self._derived[name] = keep_table(df, name) if checkpoint else df
             return self._derived[name]
 
     def value(self, name: str, compute: Callable[[], object]) -> object:
@@ -85,16 +87,27 @@ def _key(spark: SparkSession, raw_dir: str) -> tuple[str, str]:
     return (spark.sparkContext.applicationId, raw_dir.rstrip("/"))
 
 
+def _version(spark: SparkSession, raw_dir: str) -> tuple:
+    """Names, sizes and times of the raw files, which change when rows arrive."""
+    found = []
+    for name in sorted(RAW_SCHEMAS):
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{raw_dir}/{name}.parquet")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path):
+            found += [(str(f.getPath()), f.getLen(), f.getModificationTime()) for f in files.listStatus(path)]
+    return tuple(sorted(found))
+
+
 def load_star(spark: SparkSession, raw_dir: str) -> Star:
-    """The star of ``raw_dir`` for this session, built on first use."""
-    key = _key(spark, raw_dir)
+    """The star of ``raw_dir`` for this session, built on first use and when the raw files change."""
+    key, version = _key(spark, raw_dir), _version(spark, raw_dir)
     with _LOCK:
         star = _STARS.get(key)
-        if star is None:
+        if star is None or star.version != version:
             raw = read_all_raw(spark, raw_dir)
             dims = build_dimensions(raw)
-            judged = warehouse.judge_sales(raw["raw_sales"], dims).checkpoint(eager=True)
-            star = Star(spark, raw_dir, raw, dims, judged)
+            judged = keep_table(warehouse.judge_sales(raw["raw_sales"], dims), "judged-sales")
+            star = Star(spark, raw_dir, raw, dims, judged, version)
             _STARS[key] = star
         return star
 

@@ -8,8 +8,6 @@ caller passes or the ``spark.tillscope.export.dir`` setting names.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 EXPORT_DIR_KEY = "spark.tillscope.export.dir"
@@ -30,11 +28,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint root for one run of ``purpose``."""
-    return f"{checkpoint_root(spark)}/tillscope/{purpose}/{uuid.uuid4().hex}"
-
-
 def warehouse_root(spark: SparkSession) -> str:
     """Where written tables live: a setting of their own, else the warehouse dir."""
     root = spark.conf.get(TABLE_DIR_KEY, None) or spark.conf.get("spark.sql.warehouse.dir")

@@ -30,6 +30,8 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
+    # Only an empty field without quotes is null; the reader gives it this text.
+    "nullValue": "\x00",
     "mode": "FAILFAST",
 }
 

@@ -23,7 +23,8 @@ STAGING_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
-    "nullValue": "",
+    # Only an empty field without quotes is null; the reader gives it this text.
+    "nullValue": "\x00",
     "emptyValue": "",
     "mode": "FAILFAST",
 }

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from ..functions.dates import week_label, week_start, whole_days_between
+from ..functions.dates import local_time, week_label, week_start, whole_days_between
 from ..operators import flat, warehouse
 from ..sources.raw import RAW_SALES, SALE_CONTENT
 
@@ -199,7 +199,7 @@ class SalesStream:
         marks = loads.withColumn("before", F.max("load_max").over(earlier))
         if prior_max is not None:
             marks = marks.withColumn(
-                "before", F.greatest(F.col("before"), F.lit(prior_max).cast("timestamp_ntz"))
+                "before", F.greatest(F.col("before"), local_time(prior_max))
             )
         marks = marks.select("loaded_at", (F.col("before") - F.make_dt_interval(F.lit(28))).alias("watermark"))
         late = (
@@ -232,7 +232,7 @@ class SalesStream:
     def rfm_metrics(self) -> DataFrame:
         state = self.latest("rfm")
         top = state.agg(F.max("last_sale")).first()[0]
-        ref = F.lit(top + _dt.timedelta(days=1)).cast("timestamp_ntz")
+        ref = local_time(top + _dt.timedelta(days=1))
         return state.select(
             "customer_id",
             whole_days_between(F.col("last_sale"), ref).alias("recency"),
