@@ -1,33 +1,16 @@
-"""Helpers shared by the corpus operators: kept tables and columns that ride along."""
+"""Helpers shared by the corpus operators: kept tables, and columns that ride along."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..settings import checkpoint_root
+from ..sources.kept import keep_table as keep_table
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLANKS = " \t\n\x0b\f\r"
 
 
-def keep_table(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
-
-    Later jobs read the files instead of repeating the work, also when an
-    executor is lost. The folder is new for each call and goes when the
-    session ends.
-    """
-    spark = df.sparkSession
-    folder = f"{checkpoint_root(spark)}/corpus-{purpose}-{uuid.uuid4().hex}"
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
-    df.write.option("compression", "zstd").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
-
-
 def others(df: DataFrame, *named: str) -> list[str]:
     """The columns of ``df`` besides ``named`` (Spark compares names without case)."""
     taken = {n.lower() for n in named}
@@ -46,4 +29,5 @@ def unpacked(names: list[str]) -> list[Column]:
 
 def lower_ascii(text: Column) -> Column:
     """A to Z in lower case; all other characters as they are."""
-    return F.translate(text, UPPER, UPPER.lower())
+    ascii_only = F.octet_length(text) == F.char_length(text)  # then lower() does the same and is faster
+    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
