@@ -125,7 +125,10 @@ def test_benchmark_passages(spark, docs, texts):
     assert all(r["similarity"] >= 0.8 for r in found) and not {3, 4, 5} & {r["item_id"] for r in found}
 
 
-def test_inner_products(spark):
+@pytest.mark.parametrize("together", [16_384, 20])
+def test_inner_products(spark, together, monkeypatch):
+    monkeypatch.setattr(inner_products, "SHARD_VECTORS", together)
+    monkeypatch.setattr(inner_products, "BLOCK_QUERIES", together)
     rng = np.random.default_rng(2)
     vectors = np.vstack([rng.integers(-9, 9, (700, 5)), np.zeros((5, 5), int), np.full((9, 5), 3)])
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(9000, None), (9001, [1, None, 1, 1, 1]), (9002, [])]

@@ -115,7 +115,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     )
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     shards = rows.select("vec_id", "vector", "size", "shard", every(n_blocks).alias("block"))
-    queries = rows.where("asks").select("vec_id", "vector", "size", "shard", "block")
+    queries = keep_table(rows.where("asks").select("vec_id", "vector", "size", "shard", "block"), "asking-vectors")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = keep_table(_search(k, shards, queries.withColumn("floor", F.lit(None).cast("long"))), "first-products")
     if n_shards > 1:
