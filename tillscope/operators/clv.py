@@ -24,6 +24,7 @@ import uuid
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,44 +80,50 @@ def clv_summary(tx: DataFrame, observation_end=None) -> DataFrame:
     )
 
 
-def _series_terms(z_max: float, cap: int = 20000) -> int:
-    if z_max <= 0:
-        return 1
-    if z_max >= 1:
-        return cap
-    return min(cap, int(math.ceil(math.log(1e-18) / math.log(z_max))) + 40)
+def purchases_ahead(days: list[float], params: BetaGeoParams, x, tx, T) -> np.ndarray:
+    """Expected purchases within each of ``days`` (columns) for arrays of customers (rows).
 
-
-def expected_purchases(t: float, params: BetaGeoParams, x: Column, tx: Column, T: Column) -> Column:
-    """Expected purchases in the next ``t`` days under BG/NBD ``params``."""
+    The series of every value runs until a bound on all its further terms
+    falls below the precision of its sum. ``params.a`` must not be 1.
+    """
     r, alpha, a, b = params.r, params.alpha, params.a, params.b
-    if t <= 0:
-        return F.lit(0.0)
-    xd, txd, Td = x.cast("double"), tx.cast("double"), T.cast("double")
-    z = F.lit(float(t)) / (F.lit(alpha) + Td + F.lit(float(t)))
-    c = F.lit(a + b - 1.0) + xd
-    upper1, upper2 = a + b - 1.0 - r, a - 1.0
-    terms = _series_terms(t / (alpha + t))
-
-    def step(acc: Column, k: Column) -> Column:
-        kd = k.cast("double")
-        nxt = acc["term"] * z * (kd + upper1) * (kd + upper2) / ((c + kd) * (kd + 1.0))
-        return F.struct(nxt.alias("term"), (acc["total"] + nxt).alias("total"))
-
-    start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
-    series = F.aggregate(F.sequence(F.lit(0), F.lit(terms - 1)), start, step)["total"]
-    h = F.pow(F.lit(1.0) - z, F.lit(a - 1.0)) * series
-    log_odds = F.log(F.lit(a) / (F.lit(b - 1.0) + xd)) + (F.lit(r) + xd) * F.log(
-        (F.lit(alpha) + Td) / (F.lit(alpha) + txd)
-    )
-    d = F.lit(1.0) + F.when(xd > 0, F.exp(log_odds)).otherwise(F.lit(0.0))
-    return c / F.lit(a - 1.0) * (F.lit(1.0) - h) / d
+    x, tx, T = (np.asarray(v, float)[:, None] for v in (x, tx, T))
+    z = np.asarray(days, float) / (alpha + T + np.asarray(days, float))
+    c = a + b - 1 + x
+    total = np.ones(z.shape)
+    live = np.arange(z.size)
+    own_z, own_c = z.ravel(), np.broadcast_to(c, z.shape).ravel()
+    term, own, k = np.ones(z.size), np.ones(z.size), 0
+    first, second = a + b - 1 - r, a - 1
+    while live.size:
+        for k in range(k, k + 16):
+            term = term * own_z * ((k + first) * (k + second) / (k + 1)) / (own_c + k)
+            own = own + term
+        k += 1
+        # From here on, a term is at most ``ratio`` times the one before it.
+        ratio = own_z * max(1.0, (k + second) / (k + 1))
+        more = (ratio >= 1) | (np.abs(term) * ratio > 1e-17 * np.abs(own) * (1 - ratio))
+        more |= k <= max(-first, -second)
+        total.flat[live[~more]] = own[~more]
+        live, own_z, own_c, term, own = (v[more] for v in (live, own_z, own_c, term, own))
+    with np.errstate(all="ignore"):
+        odds = np.exp(np.log(a / (b - 1 + x)) + (r + x) * np.log((alpha + T) / (alpha + tx)))
+    return c / (a - 1) * (1 - (1 - z) ** (a - 1) * total) / (1 + np.where(x > 0, odds, 0))
+
+
+def _purchases_col(days: list[float], params: BetaGeoParams) -> Column:
+    """:func:`purchases_ahead` as an array column over frequency, recency and T."""
+
+    @F.pandas_udf("array<double>")
+    def run(x: pd.Series, tx: pd.Series, T: pd.Series) -> pd.Series:
+        return pd.Series(list(purchases_ahead(days, params, x, tx, T)))
+
+    return run("frequency", "recency", "T")
 
 
 def predicted_purchases(summary: DataFrame, params: BetaGeoParams, t: float = 30) -> DataFrame:
     """The summary plus predicted_purchases_30days (expected purchases in ``t`` days)."""
-    pred = expected_purchases(t, params, F.col("frequency"), F.col("recency"), F.col("T"))
-    return summary.withColumn("predicted_purchases_30days", pred)
+    return summary.withColumn("predicted_purchases_30days", _purchases_col([t], params)[0])
 
 
 def expected_spend_col(params: GammaGammaParams, x: Column, m: Column) -> Column:
@@ -136,21 +143,29 @@ def expected_spend(summary: DataFrame, params: GammaGammaParams) -> DataFrame:
     )
 
 
-def lifetime_value_col(
+def with_lifetime_value(
+    summary: DataFrame,
     bg: BetaGeoParams,
     gg: GammaGammaParams,
     months: int = 6,
     discount_rate: float = 0.01,
     month_days: int = 30,
-) -> Column:
-    """Sum over months i of spend * (E(30i) - E(30(i-1))) / (1 + rate)^i."""
-    x, tx, T = F.col("frequency"), F.col("recency"), F.col("T")
-    spend = expected_spend_col(gg, x, F.col("monetary_value"))
-    e = [expected_purchases(month_days * i, bg, x, tx, T) for i in range(months + 1)]
-    total = F.lit(0.0)
+) -> DataFrame:
+    """The summary plus predicted_purchases_30days and clv.
+
+    With E(t) purchases expected in t days, clv is the sum over months i of
+    spend * (E(30i) - E(30(i-1))) / (1 + rate)^i.
+    """
+    days = [30, *(month_days * i for i in range(1, months + 1))]
+    ahead = summary.withColumn("_ahead", _purchases_col(days, bg))
+    spend = expected_spend_col(gg, F.col("frequency"), F.col("monetary_value"))
+    total, before = F.lit(0.0), F.lit(0.0)
     for i in range(1, months + 1):
-        total = total + (e[i] - e[i - 1]) / F.lit((1.0 + discount_rate) ** i)
-    return spend * total
+        within = F.col("_ahead")[i]
+        total, before = total + (within - before) / F.lit((1.0 + discount_rate) ** i), within
+    return ahead.select(
+        *summary.columns, F.col("_ahead")[0].alias("predicted_purchases_30days"), (spend * total).alias("clv")
+    )
 
 
 def customer_lifetime_value(
@@ -161,12 +176,8 @@ def customer_lifetime_value(
     discount_rate: float = 0.01,
 ) -> DataFrame:
     """customer_id, predicted_purchases_30days, clv."""
-    return summary.select(
-        "customer_id",
-        expected_purchases(30, bg, F.col("frequency"), F.col("recency"), F.col("T")).alias(
-            "predicted_purchases_30days"
-        ),
-        lifetime_value_col(bg, gg, months, discount_rate).alias("clv"),
+    return with_lifetime_value(summary, bg, gg, months, discount_rate).select(
+        "customer_id", "predicted_purchases_30days", "clv"
     )
 
 
@@ -379,17 +390,8 @@ def clv_output(summary: DataFrame, penalizer: float = 0.01) -> DataFrame:
     """The published table: summary, 30-day prediction and six-month CLV from fresh fits."""
     bg = fit_bgnbd(summary, penalizer)
     gg = fit_gamma_gamma(summary, penalizer)
-    return summary.select(
-        "customer_id",
-        "frequency",
-        "recency",
-        "T",
-        "monetary_value",
-        expected_purchases(30, bg, F.col("frequency"), F.col("recency"), F.col("T")).alias(
-            "predicted_purchases_30days"
-        ),
-        lifetime_value_col(bg, gg).alias("clv"),
-    )
+    columns = ["customer_id", "frequency", "recency", "T", "monetary_value"]
+    return with_lifetime_value(summary.select(*columns), bg, gg)
 
 
 def clv_by_segment(clv: DataFrame, rfm: DataFrame) -> DataFrame:

@@ -398,11 +398,13 @@ def customer_lifetime_value(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def fit_bgnbd(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return clv.params_frame(spark, clv.fit_bgnbd(clv_summary_of(load_star(spark, raw_dir))))
+    fitted = clv.fit_bgnbd(clv_summary_of(load_star(spark, raw_dir)))
+    return sinks.replace_table(clv.params_frame(spark, fitted), "bgnbd_parameters")
 
 
 def fit_gamma_gamma(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return clv.params_frame(spark, clv.fit_gamma_gamma(clv_summary_of(load_star(spark, raw_dir))))
+    fitted = clv.fit_gamma_gamma(clv_summary_of(load_star(spark, raw_dir)))
+    return sinks.replace_table(clv.params_frame(spark, fitted), "gamma_gamma_parameters")
 
 
 def clv_output(spark: SparkSession, raw_dir: str) -> DataFrame:
