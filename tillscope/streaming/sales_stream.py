@@ -86,11 +86,15 @@ class SalesStream:
 
     # ------------------------------------------------------------------ stream
 
-    def start(self, checkpoint: str, loads_per_batch: int = 64, available_now: bool = True) -> StreamingQuery:
-        """Start the stream; with ``available_now`` it stops after the landed files."""
+    def start(self, checkpoint: str, files_per_batch: int = 64, available_now: bool = True) -> StreamingQuery:
+        """Start the stream; with ``available_now`` it stops after the landed files.
+
+        Files are taken by age, so loads must land in their order; those that
+        land together must fit one batch.
+        """
         source = (
             self.spark.readStream.schema(RAW_SALES)
-            .option("maxFilesPerTrigger", loads_per_batch)
+            .option("maxFilesPerTrigger", files_per_batch)
             .parquet(self.landing_dir)
         )
         writer = source.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
@@ -108,13 +112,12 @@ class SalesStream:
         seen = self._before("received", batch_id)
         marked = warehouse.mark_redeliveries(batch)
         if seen is not None:
-            keys = seen.select(*SALE_CONTENT).distinct().withColumn("__seen", F.lit(True))
+            # A load may arrive in several batches, so only an earlier load makes a row a redelivery.
+            keys = seen.groupBy(*SALE_CONTENT).agg(F.min("loaded_at").alias("first_load"))
             cond = [marked[c].eqNullSafe(keys[c]) for c in SALE_CONTENT]
-            marked = (
-                marked.join(keys, cond, "left")
-                .select(marked["*"], F.coalesce(keys["__seen"], F.lit(False)).alias("__seen"))
-                .withColumn("redelivered", F.col("redelivered") | F.col("__seen"))
-                .drop("__seen")
+            again = marked["redelivered"] | F.coalesce(keys["first_load"] < marked["loaded_at"], F.lit(False))
+            marked = marked.join(keys, cond, "left").select(
+                *[marked[c] for c in batch.columns], again.alias("redelivered")
             )
         return warehouse.judge_marked(marked, self.dims)
 
@@ -190,30 +193,23 @@ class SalesStream:
 
     def _late_lines(self, valid: DataFrame, batch_id: int) -> None:
         """Lines sold before (latest valid sale time of earlier loads) - 28 days."""
-        prev = self._snapshot("watermark", batch_id)
-        prior = None if prev is None else prev.first()
-        prior_max = None if prior is None else prior["max_time"]
         loads = valid.groupBy("loaded_at").agg(F.max("order_date").alias("load_max"))
+        prev = self._before("load_times", batch_id)
+        known = loads if prev is None else loads.unionByName(prev)
         earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        # One row per load of the batch: the window runs over a handful of rows.
-        marks = loads.withColumn("before", F.max("load_max").over(earlier))
-        if prior_max is not None:
-            marks = marks.withColumn(
-                "before", F.greatest(F.col("before"), local_time(prior_max))
-            )
-        marks = marks.select("loaded_at", (F.col("before") - F.make_dt_interval(F.lit(28))).alias("watermark"))
+        # One row per load: the window runs over a handful of rows.
+        marks = (
+            known.groupBy("loaded_at")
+            .agg(F.max("load_max").alias("load_max"))
+            .select("loaded_at", (F.max("load_max").over(earlier) - F.expr(f"INTERVAL {LATE_AFTER.days} DAYS")).alias("watermark"))
+        )
         late = (
             valid.join(F.broadcast(marks), "loaded_at")
             .where(F.col("order_date") < F.col("watermark"))
             .select("order_id", "customer_id", F.col("order_date").alias("sale_time"), "loaded_at")
         )
         self._write(late, "late", batch_id)
-        batch_max = valid.agg(F.max("order_date").alias("m")).first()["m"]
-        values = [v for v in (prior_max, batch_max) if v is not None]
-        top = max(values) if values else None
-        self._write(
-            self.spark.createDataFrame([(top,)], "max_time timestamp_ntz"), "watermark", batch_id
-        )
+        self._write(loads, "load_times", batch_id)
 
     # ------------------------------------------------------------------ views
 
@@ -277,4 +273,3 @@ class SalesStream:
 
     def late_rows(self) -> DataFrame:
         return self.all_deltas("late")
-
