@@ -2,11 +2,14 @@
 
 import hashlib
 import json
+import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -162,6 +165,18 @@ def test_packing_loses_no_token(docs, texts):
         assert total <= 256 and total & (total - 1) == 0
 
 
+def test_encoder_gives_the_ids_of_the_tokenizer():
+    path = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, rng = Tokenizer.from_file(str(path)), random.Random(5)
+    signs = [*"abcdestABCİıΣσςßéÉñ漢かД🙂ﬁǅẞ.,!?'-_*(|>059 \t\n\x01\x1c\x85\xa0\u0303\u200d", "'s", "the", "ship "]
+    odd = [None, "", " ", "\x01", "a\x01 b", "x" * 5000, "a<|endoftext|>b, <|endoftext|>."]
+    odd += ["".join(rng.choices(signs, k=rng.randrange(40))) for _ in range(5000)]
+    encode = packing.encoder(path.read_text(encoding="utf-8"), end_id=2)
+    for texts in (odd, [t for t in odd if "\x01" not in (t or "")], [None], []):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encode(pa.array(texts, pa.string())).to_pylist()]
+        assert found == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(5)
     parts = {"aa": "ka lo mi tu ra".split(), "bb": "sch ein ung ver ach".split()}

@@ -7,86 +7,144 @@ asks the index for its nearest unused neighbours, which fill its window.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from operator import add
+from string import ascii_lowercase as LOWER
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .common import keep_table
+from .common import UPPER, keep_table
 
 #: Tokens in a shard, which bounds the memory of a task.
 SHARD_TOKENS = 1 << 21
 #: A seed asks for neighbours by its rarest terms, and looks at so many neighbours.
 QUERY_TERMS, NEIGHBOURS = 32, 64
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+#: Bytes of text that are encoded at once, give or take one text.
+ENCODED_BYTES = 1 << 25
+#: Marks that are cut off the ends of words. No special token may end with one.
+MARKS = ".,;:!?*#$&%\"')-"
+#: Stands between words that are encoded as one text.
+DIVIDER = " \x01 "
+#: Bytes that byte-level tokenizers write as their own character, and the bytes of all their characters.
+_SHOWN = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_OF = {chr(b): b for b in _SHOWN} | {chr(256 + k): b for k, b in enumerate(sorted({*range(256)} - _SHOWN))}
 K1, B = 1.2, 0.75
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
+def letter_coder(vocabulary: dict[str, int]) -> Callable[[list[str]], list[bytes]]:
+    """A function from words of small letters, the last one of a to z, to their token ids.
 
-def encoder(tokenizer_json: str, end_id: int) -> Callable[[list[str]], list[bytes]]:
+    Tokens of ``vocabulary`` are bytes written as characters, those at the end of
+    a word with ``</w>``. Here a capital stands for such a last letter: then the
+    tokens are plain bytes, which tiktoken merges several times as fast.
+    """
+    ranks, closing = {}, np.zeros(max(vocabulary.values()) + 1, bool)
+    for token, number in vocabulary.items():
+        own = token.removesuffix("</w>")
+        if any(c in UPPER or c not in BYTE_OF for c in own) or own != token and own[-1:] not in LOWER:
+            continue
+        closing[number] = own != token
+        ranks[bytes(map(BYTE_OF.get, own if own == token else own[:-1] + own[-1].upper()))] = number
+    merger = tiktoken.Encoding("letters", pat_str="[^ ]+", mergeable_ranks=ranks, special_tokens={})
+
+    def code(words: list[str]) -> list[bytes]:
+        ids = merger.encode_to_numpy(" ".join([w[:-1] + w[-1].upper() for w in words]), disallowed_special=())
+        ends, coded = (4 * np.nonzero(closing[ids])[0] + 4).tolist(), ids.astype("<u4").tobytes()
+        return [coded[a:b] for a, b in pairwise([0, *ends])]
+
+    return code
+
+
+def encoder(tokenizer_json: str, end_id: int) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their token ids, 32-bit little-endian, each closed by ``end_id``.
 
-    It suits tokenizers that lower-case, drop white space and never merge
-    across it or from letters to marks. Each distinct stem of a word is encoded
-    once: the word in lower case, without full stops or commas at its end.
+    It suits tokenizers that lower-case, drop white space, mark the ends of
+    words and never merge across white space or from letters to marks. It is
+    fastest for those whose vocabulary has every byte.
+    Of the texts given at once, each distinct stem of a word is encoded once:
+    the word with A to Z in lower case, without ``MARKS`` at its end.
     """
-    tokenizer, known = Tokenizer.from_str(tokenizer_json), {}
-    vocabulary = tokenizer.get_vocab()
-    closing = np.zeros(max(vocabulary.values()) + 1, bool)
-    closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    code_letters = letter_coder(vocabulary) if BYTE_OF.keys() <= vocabulary.keys() else None
     end = np.uint32(end_id).astype("<u4").tobytes()
 
-    def encode_stems(stems: list[str]) -> None:
-        # A run of letters has one closing token, so many of them can be encoded as one text.
-        letters = [s for s in stems if s.isalpha()]
-        ids = np.array(tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.nonzero(closing[ids])[0] + 1 if len(ids) else ids
-        if len(ends) == len(letters):
-            coded, starts = ids.tobytes(), [0, *(4 * ends).tolist()]
-            known.update(zip(letters, (coded[a:b] for a, b in pairwise(starts)), strict=True))
-            stems = [s for s in stems if not s.isalpha()]
-        for stem, own in zip(stems, tokenizer.encode_batch_fast(stems, add_special_tokens=False), strict=True):
-            known[stem] = np.array(own.ids, "<u4").tobytes()
-
-    def encode(texts: list[str]) -> list[bytes]:
-        words = [_WORD.findall(text or "") for text in texts]
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        parts = {}
-        for word in set().union(*words).difference(known):
-            stem = word.rstrip(".,")
-            if not stem or not stem[-1].isalpha():
-                stem = word
-            parts[word] = (stem.lower() if stem.isascii() else stem), word[len(stem) :]
-        encode_stems(list({p for pair in parts.values() for p in pair if p}.difference(known)))
-        known[""] = b""
-        for word, (stem, marks) in parts.items():
-            known[word] = known[stem] + known[marks]
-        return [b"".join(map(known.__getitem__, w)) + end for w in words]
+    def tokenize(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def encode_stems(stems: set[str]) -> dict[str, bytes]:
+        if not code_letters:
+            return {stem: tokenize(stem).tobytes() for stem in stems}
+        letters = [s for s in stems if s[-1] in LOWER and s.isalpha() and (s.isascii() or _is_plain(s))]
+        known = dict(zip(letters, code_letters(letters), strict=True))
+        others = list(stems.difference(letters))
+        # As one text, they need no threads of the tokenizer's own. A stem that holds the divider gives too many parts.
+        ids = tokenize(DIVIDER.join(["", *others, ""]))
+        ends, coded = (4 * np.nonzero(ids == ids[0])[0]).tolist(), ids.tobytes()
+        if len(ends) == len(others) + 1:
+            return known | dict(zip(others, (coded[a + 4 : b] for a, b in pairwise(ends)), strict=True))
+        return known | {stem: tokenize(stem).tobytes() for stem in others}
+
+    def encode_words(words: pa.Array) -> list[bytes]:
+        stems, marks = _strings(pc.utf8_rtrim(words, MARKS)), []
+        for k, (word, stem) in enumerate(zip(_strings(words), stems, strict=True)):
+            if not stem[-1:].lower()[-1:].isalpha():
+                stems[k] = stem = word
+            marks.append(word[len(stem) :])
+        known = encode_stems({*stems, *marks}.difference([""])) | {"": b""}
+        return list(map(add, map(known.get, stems), map(known.get, marks)))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+        distinct = words.flatten().dictionary_encode()
+        coded = [*encode_words(distinct.dictionary), end]
+        ids = pa.ListArray.from_arrays(
+            np.cumsum([0, *(len(c) // 4 for c in coded)], dtype=np.int32), np.frombuffer(b"".join(coded), "<u4")
+        )
+        ends = words.value_lengths().to_numpy().cumsum()
+        used = ids.take(pa.array(np.insert(distinct.indices.to_numpy(), ends, len(coded) - 1)))
+        bounds = 4 * used.offsets.to_numpy()[np.append(0, ends + np.arange(1, len(ends) + 1))]
+        return pa.Array.from_buffers(
+            pa.binary(), len(texts), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(used.values.to_numpy())]
+        )
 
     return encode
 
 
+def _strings(column: pa.Array) -> list[str]:
+    return column.to_numpy(zero_copy_only=False).tolist()  # several times as fast as to_pylist()
+
+
+def _is_plain(word: str) -> bool:
+    """Whether neither composing characters nor lower-casing would change the word."""
+    return word.islower() and word == word.lower() and is_normalized("NFC", word)
+
+
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """``doc_id`` and the token ``ids`` (binary, 32-bit little-endian) of each row's text."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_json, end_id)
-        for frame in frames:
-            for k in range(0, len(frame), 256):
-                part = frame.iloc[k : k + 256]
-                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "ids": encode(part["text"].tolist())})
-
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids binary")
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+            parts = np.nonzero(np.diff(sizes.cumsum() // ENCODED_BYTES))[0] + 1
+            for a, b in pairwise([0, *parts.tolist(), len(sizes)]):
+                own = batch.slice(a, b - a)
+                yield pa.RecordBatch.from_arrays([own["doc_id"], encode(own["text"])], ["doc_id", "ids"])
+
+    columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return columns.mapInArrow(run, "doc_id long, ids binary")
 
 
 def term_statistics(tokens: DataFrame) -> tuple[dict[int, int], int, int]:
