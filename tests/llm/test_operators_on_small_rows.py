@@ -203,6 +203,12 @@ def test_main_text_of_pages_in_other_names(spark):
     assert found[2] == found[3] == ""
 
 
+def test_no_two_container_names_share_weights():
+    others = "html body div ul ol table tbody blockquote pre h1 h2 h3 figure output wp block markdown js".split()
+    names = {"", *html_text.CONTENT, *html_text.AROUND, *html_text.REPEATED, *others}
+    assert len({html_text.name_row(name) for name in names}) == len(names)
+
+
 def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

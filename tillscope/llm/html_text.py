@@ -10,7 +10,7 @@ article, dressed anew in the many names that other sites use.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -20,7 +20,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PATH, WORDS, HIDDEN = 256, 32, 12
+#: Rows of the input weights for names in tag paths and for words: so many names that hardly two share a row.
+PATH, WORDS = 1 << 14, 32
+HIDDEN = 12
+#: Names and words whose weights are added up at once.
+ADDED = 1 << 12
 #: Blocks that are read in a row; longer pages are read in stretches.
 STRETCH = 256
 
@@ -90,110 +94,143 @@ def blocks(html: str | None) -> Iterator[tuple[list[str], str]]:
     yield from block()
 
 
-def _features(path: list[str], text: str) -> np.ndarray:
-    row = np.zeros(PATH + WORDS + 2, np.float32)
-    for name in path:
-        row[xxhash.xxh32_intdigest(name) % PATH] = 1
-    words = text.lower().split(" ")
-    for word in words:
-        row[PATH + xxhash.xxh32_intdigest(word) % WORDS] += 1 / len(words)
-    row[-2:] = min(len(text), 1000) / 1000, text.count(" ") / len(text)
-    return row
+def name_row(name: str) -> int:
+    """The row of the input weights for a name in a tag path; the empty name stands for any block."""
+    return xxhash.xxh32_intdigest(name) % PATH
+
+
+def _features(found: list[tuple[list[str], str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of the input weights that the blocks use, how much of each, and the block that uses it."""
+    rows, sizes, amounts = [], [], []
+    for path, text in found:
+        names, words = {"", *path}, text.lower().split(" ")
+        rows += map(name_row, names)
+        rows += [PATH + xxhash.xxh32_intdigest(word) % WORDS for word in words]
+        rows += [PATH + WORDS, PATH + WORDS + 1]
+        sizes += [len(names), len(words), 1, 1]
+        amounts += [1, 1 / len(words), min(len(text), 1000) / 1000, text.count(" ") / len(text)]
+    owners = np.repeat(np.arange(len(found)), np.array(sizes, np.int64).reshape(-1, 4).sum(1))
+    return np.array(rows, np.int64), np.repeat(np.array(amounts, np.float32), sizes), owners
+
+
+def _sums(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` owners, given in order, the sum of its ``rows`` of ``table`` times their amounts."""
+    sums = np.zeros((count, table.shape[1]), np.float32)
+    for a in range(0, len(rows), ADDED):
+        part = slice(a, a + ADDED)
+        first = np.nonzero(np.diff(owners[part], prepend=-1))[0]
+        sums[owners[part][first]] += np.add.reduceat(table[rows[part]] * amounts[part, None], first)
+    return sums
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.tanh(0.5 * x) * 0.5 + 0.5
 
 
-def _read(steps: np.ndarray, given: np.ndarray, recurrent: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-    """LSTM states over ``steps`` (time, page, feature), and what backpropagation needs."""
-    h = c = np.zeros((steps.shape[1], HIDDEN), np.float32)
-    states, trace = [], []
-    for own in steps @ given[:-1] + given[-1]:
-        z = own + h @ recurrent
-        i, f, o = (_sigmoid(z[:, k * HIDDEN : (k + 1) * HIDDEN]) for k in range(3))
+def _steps(sizes: np.ndarray, back: bool) -> Iterator[np.ndarray]:
+    """The blocks to read at each step, one of every page that has any left, longest page first.
+
+    Pages of so many blocks follow each other; ``back`` reads each from its end.
+    """
+    longest = np.argsort(-sizes, kind="stable")
+    at = (np.cumsum(sizes) - (1 if back else sizes))[longest]
+    falling = -sizes[longest]
+    for k in range(int(sizes.max(initial=0))):
+        at = at[: np.searchsorted(falling, -k)]
+        yield at - k if back else at + k
+
+
+def _read(given: np.ndarray, steps: Iterable[np.ndarray], recurrent: np.ndarray, trace: list | None = None) -> np.ndarray:
+    """LSTM states at all blocks from their inputs; ``trace`` collects what backpropagation needs."""
+    states = np.zeros((len(given), HIDDEN), np.float32)
+    h = c = None
+    for own in steps:
+        if h is None:
+            h = c = np.zeros((len(own), HIDDEN), np.float32)
+        before = h, c = h[: len(own)], c[: len(own)]
+        z = given[own] + h @ recurrent
+        i, f, o = np.split(_sigmoid(z[:, : 3 * HIDDEN]), 3, axis=1)
         g = np.tanh(z[:, 3 * HIDDEN :])
-        before, c = (h, c), f * c + i * g
-        h = o * np.tanh(c)
-        states.append(h)
-        trace.append((*before, i, f, o, g, c))
-    return np.stack(states), trace
-
-
-def _unread(steps: np.ndarray, recurrent: np.ndarray, trace: list[tuple], errors: np.ndarray) -> list[np.ndarray]:
-    """Gradients of both weight matrices, by backpropagation through time."""
-    d_given = np.zeros((steps.shape[2] + 1, 4 * HIDDEN), np.float32)
-    d_recurrent, dh, dc = np.zeros_like(recurrent), 0, 0
-    for x, (h, c0, i, f, o, g, c), error in zip(steps[::-1], trace[::-1], errors[::-1], strict=True):
-        dh, t = dh + error, np.tanh(c)
-        dc = dc + dh * o * (1 - t * t)
+        c = f * c + i * g
+        states[own] = h = o * np.tanh(c)
+        if trace is not None:
+            trace.append((own, *before, i, f, o, g, c))
+    return states
+
+
+def _unread(recurrent: np.ndarray, trace: list[tuple], errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradients of the inputs and of the recurrent weights, by backpropagation through time."""
+    d_given, d_recurrent = np.zeros((len(errors), 4 * HIDDEN), np.float32), np.zeros_like(recurrent)
+    later_h, later_c = np.zeros((2, len(trace[0][0]), HIDDEN), np.float32)
+    for own, h, c0, i, f, o, g, c in reversed(trace):
+        n, t = len(own), np.tanh(c)
+        dh = later_h[:n] + errors[own]
+        dc = later_c[:n] + dh * o * (1 - t * t)
         dz = np.hstack([dc * g * i * (1 - i), dc * c0 * f * (1 - f), dh * t * o * (1 - o), dc * i * (1 - g * g)])
-        d_given[:-1] += x.T @ dz
-        d_given[-1] += dz.sum(0)
+        d_given[own] = dz
         d_recurrent += h.T @ dz
-        dh, dc = dz @ recurrent.T, dc * f
-    return [d_given, d_recurrent]
+        later_h[:n], later_c[:n] = dz @ recurrent.T, dc * f
+    return d_given, d_recurrent
 
 
 @dataclass
 class BlockLabeller:
-    """Weights of both directions (input with bias, recurrent) and of the output."""
+    """Weights of the inputs (a row for each name and word, both directions side by side), of both recurrences and of the output."""
 
     weights: list[np.ndarray]
 
-    def scores(self, steps: np.ndarray) -> np.ndarray:
-        """Chance of each block (time, page, feature) to be of the main text."""
-        forth, back = _read(steps, *self.weights[:2])[0], _read(steps[::-1], *self.weights[2:4])[0]
-        return _sigmoid(np.dstack([forth, back[::-1]]) @ self.weights[4][:-1] + self.weights[4][-1])
+    def scores(self, found: list[tuple[list[str], str]], sizes: np.ndarray) -> np.ndarray:
+        """Chance of each block to be of the main text, for pages of ``sizes`` blocks that follow each other."""
+        table, forth, back, out = self.weights
+        given = _sums(table, *_features(found), len(found))
+        states = [
+            _read(given[:, : 4 * HIDDEN], _steps(sizes, False), forth),
+            _read(given[:, 4 * HIDDEN :], _steps(sizes, True), back),
+        ]
+        return _sigmoid(np.hstack(states) @ out[:-1] + out[-1])
 
     @classmethod
     def train(cls, texts: list[str], rounds: int = 300, pages: int = 32, seed: int = 1) -> BlockLabeller:
-        """Learn from pages that are put together from ``texts`` and the names of containers."""
+        """Learn from pages that are put together from ``texts`` and the names of containers.
+
+        Names and words that no such page has keep weights of zero and tell nothing.
+        """
         rng = np.random.default_rng(seed)
-        shapes = [(PATH + WORDS + 3, 4 * HIDDEN), (HIDDEN, 4 * HIDDEN)] * 2 + [(2 * HIDDEN + 1,)]
-        weights = [(rng.standard_normal(s) * 0.2).astype(np.float32) for s in shapes]
+        shapes = [(HIDDEN, 4 * HIDDEN)] * 2 + [(2 * HIDDEN + 1,)]
+        weights = [np.zeros((PATH + WORDS + 2, 8 * HIDDEN), np.float32)]
+        weights += [(rng.standard_normal(s) * 0.2).astype(np.float32) for s in shapes]
         mean, square = ([np.zeros_like(w) for w in weights] for _ in range(2))
+        table, *recurrent, out = weights
         for k in range(1, rounds + 1):
             made = [_made_page(rng, texts) for _ in range(pages)]
-            length = min(len(m) for m in made)
-            steps = np.stack([np.stack([_features(p, t) for p, t, _ in m[:length]]) for m in made], 1)
-            answers = np.array([[good for *_, good in m[:length]] for m in made], np.float32).T
-            (forth, one), (back, two) = _read(steps, *weights[:2]), _read(steps[::-1], *weights[2:4])
-            states = np.dstack([forth, back[::-1]])
-            wrong = (_sigmoid(states @ weights[4][:-1] + weights[4][-1]) - answers) / answers.size
-            errors = wrong[:, :, None] * weights[4][:-1]
+            sizes = np.array([len(m) for m in made])
+            answers = np.array([good for m in made for *_, good in m], np.float32)
+            rows, amounts, owners = _features([(path, text) for m in made for path, text, _ in m])
+            given = np.hsplit(_sums(table, rows, amounts, owners, len(answers)), 2)
+            traces: tuple[list, list] = [], []
+            states = np.hstack([_read(given[d], _steps(sizes, d == 1), recurrent[d], traces[d]) for d in (0, 1)])
+            wrong = (_sigmoid(states @ out[:-1] + out[-1]) - answers) / answers.size
+            errors = np.hsplit(wrong[:, None] * out[:-1], 2)
+            d_given, d_recurrent = zip(*(_unread(recurrent[d], traces[d], errors[d]) for d in (0, 1)), strict=True)
+            order = np.argsort(rows, kind="stable")
+            used, place = np.unique(rows[order], return_inverse=True)
             slopes = [
-                *_unread(steps, weights[1], one, errors[:, :, :HIDDEN]),
-                *_unread(steps[::-1], weights[3], two, errors[::-1, :, HIDDEN:]),
-                np.append(np.tensordot(wrong, states, ((0, 1), (0, 1))), wrong.sum()),
+                _sums(np.hstack(d_given), owners[order], amounts[order], place, len(used)),
+                *d_recurrent,
+                np.append(wrong @ states, wrong.sum()),
             ]
-            for w, m, v, g in zip(weights, mean, square, slopes, strict=True):
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                w -= 0.02 * (m / (1 - 0.9**k)) / (np.sqrt(v / (1 - 0.99**k)) + 1e-8)
+            for w, m, v, g, own in zip(weights, mean, square, slopes, [used, ..., ..., ...], strict=True):
+                m[own] += 0.1 * (g - m[own])
+                v[own] += 0.01 * (g * g - v[own])
+                w[own] -= 0.02 * (m[own] / (1 - 0.9**k)) / (np.sqrt(v[own] / (1 - 0.99**k)) + 1e-8)
         return cls(weights)
 
     def extract(self, pages: list[str | None]) -> list[str]:
         """The main text of each page; blocks are joined by an empty line."""
         found = [list(blocks(page)) for page in pages]
-        stretches = [(k, a) for k, own in enumerate(found) for a in range(0, len(own), STRETCH)]
-        stretches.sort(key=lambda s: len(found[s[0]]) - s[1])
-        kept: list[list[str]] = [[] for _ in pages]
-        chosen: dict[tuple[int, int], np.ndarray] = {}
-        for length, same in _by_length(stretches, found):
-            steps = np.stack([np.stack([_features(*b) for b in found[k][a : a + length]]) for k, a in same], 1)
-            for place, scores in zip(same, self.scores(steps).T, strict=True):
-                chosen[place] = scores > 0.5
-        for k, a in sorted(chosen):
-            kept[k] += [text for (_, text), good in zip(found[k][a:], chosen[k, a], strict=False) if good]
-        return ["\n\n".join(own) for own in kept]
-
-
-def _by_length(stretches: list[tuple[int, int]], found: list[list]) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    groups: dict[int, list[tuple[int, int]]] = {}
-    for k, a in stretches:
-        groups.setdefault(min(STRETCH, len(found[k]) - a), []).append((k, a))
-    yield from groups.items()
+        sizes = [min(STRETCH, len(own) - a) for own in found for a in range(0, len(own), STRETCH)]
+        good = iter((self.scores([b for own in found for b in own], np.array(sizes, np.int64)) > 0.5).tolist())
+        return ["\n\n".join([text for (_, text), kept in zip(own, good) if kept]) for own in found]
 
 
 def _made_page(rng: np.random.Generator, texts: list[str]) -> list[tuple[list[str], str, bool]]:
