@@ -165,6 +165,19 @@ def test_packing_loses_no_token(docs, texts):
         assert total <= 256 and total & (total - 1) == 0
 
 
+def test_windows_hold_all_related_documents_first():
+    def first_window(texts, window):
+        holding = np.bincount(np.concatenate([np.unique(t) for t in texts]), minlength=400)
+        idf = np.log1p((len(texts) - holding + 0.5) / (holding + 0.5))
+        return {k for k, *_ in next(packing.windows(texts, idf, 50.0, window))}
+
+    alone = np.arange(200, 280, dtype="<u4")
+    # What the two share are not the rarest terms of the longer one.
+    assert first_window([np.arange(100, dtype="<u4"), alone, np.arange(50, 100, dtype="<u4")], 150) == {0, 2}
+    short = [np.array([5, 6], "<u4")] * 100
+    assert first_window([np.arange(100, dtype="<u4"), alone, *short], 300) == {0, *range(2, 102)}
+
+
 def test_encoder_gives_the_ids_of_the_tokenizer():
     path = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, rng = Tokenizer.from_file(str(path)), random.Random(5)

@@ -27,8 +27,8 @@ from .common import UPPER, keep_table
 
 #: Tokens in a shard, which bounds the memory of a task.
 SHARD_TOKENS = 1 << 21
-#: A seed asks for neighbours by its rarest terms, and looks at so many neighbours.
-QUERY_TERMS, NEIGHBOURS = 32, 64
+#: Neighbours of a seed that are sorted at once; the next follow while its window has room.
+NEIGHBOURS = 64
 #: Bytes of text that are encoded at once, give or take one text.
 ENCODED_BYTES = 1 << 25
 #: Marks that are cut off the ends of words. No special token may end with one.
@@ -181,23 +181,24 @@ class Bm25Index:
         scale = K1 * (1 - B + B * sizes[self.docs] / mean_length)
         self.weights = idf[terms] * counts * (K1 + 1) / (counts + scale)
         self.bounds = np.searchsorted(terms, np.arange(len(idf) + 1))
-        self.idf, self.scores = idf, np.zeros(len(texts))
+        self.scores = np.zeros(len(texts))
 
-    def neighbours(self, text: np.ndarray, free: np.ndarray) -> list[int]:
-        """The ``free`` documents that score highest for the rarest terms of ``text``, best first."""
-        terms = np.unique(text)
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argsort(-self.idf[terms], kind="stable")[:QUERY_TERMS]]
+    def neighbours(self, text: np.ndarray, free: np.ndarray) -> Iterator[list[int]]:
+        """The ``free`` documents that share terms with ``text``, highest score over all its terms first.
+
+        They come a few at a time. Those that are still free then come again.
+        """
         self.scores[:] = 0
-        for term in terms:
+        for term in np.unique(text).tolist():
             a, b = self.bounds[term], self.bounds[term + 1]
             self.scores[self.docs[a:b]] += self.weights[a:b]
-        self.scores[~free] = 0
-        best = np.argsort(-self.scores, kind="stable") if len(free) <= NEIGHBOURS else np.argpartition(
-            -self.scores, NEIGHBOURS
-        )[:NEIGHBOURS]
-        best = best[self.scores[best] > 0]
-        return best[np.lexsort((best, -self.scores[best]))].tolist()
+        while True:
+            self.scores[~free] = 0
+            best = np.arange(len(free)) if len(free) <= NEIGHBOURS else np.argpartition(-self.scores, NEIGHBOURS)[:NEIGHBOURS]
+            best = best[self.scores[best] > 0]
+            if not len(best):
+                return
+            yield best[np.lexsort((best, -self.scores[best]))].tolist()
 
 
 def windows(texts: list[np.ndarray], idf: np.ndarray, mean_length: float, window: int) -> Iterator[list[tuple]]:
@@ -234,11 +235,14 @@ def windows(texts: list[np.ndarray], idf: np.ndarray, mean_length: float, window
         asked, cut = texts[seed][starts[seed] :], seed
         take(seed)
         if room:
-            near = index.neighbours(asked, free)
-            for k in near:
-                if left[k] <= room:
-                    take(k)
-            cut = next((k for k in near if free[k]), None)
+            cut = None
+            for near in index.neighbours(asked, free):
+                for k in near:
+                    if left[k] <= room:
+                        take(k)
+                cut = next((k for k in near if free[k]), None)
+                if not room or cut is not None:
+                    break
             if room and cut is not None:
                 take(cut)
         seed = cut
@@ -281,6 +285,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, window: in
     idf = np.zeros(max(holding, default=0) + 1)
     for term, n in holding.items():
         idf[term] = np.log1p((documents - n + 0.5) / (n + 0.5))
+    idf[end_id : end_id + 1] = 0  # every document has it, so it relates none
     mean_length = max(1.0, total / max(1, documents))
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
