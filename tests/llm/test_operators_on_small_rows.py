@@ -222,6 +222,21 @@ def test_no_two_container_names_share_weights():
     assert len({html_text.name_row(name) for name in names}) == len(names)
 
 
+def test_long_pages_are_read_as_a_whole():
+    """A labeller that keeps all blocks from the first one in an element ``start`` on."""
+    size = html_text.HIDDEN
+    table = np.zeros((html_text.PATH + html_text.WORDS + 2, 8 * size), np.float32)
+    table[html_text.name_row("")] = np.tile(np.repeat([-20, 20, 20, 0], size), 2)
+    table[html_text.name_row("start")] = np.tile(np.repeat([40, 0, 0, 5], size), 2)
+    out = np.zeros(2 * size + 1, np.float32)
+    out[0], out[-1] = 10, -5
+    labeller = html_text.BlockLabeller([table, *np.zeros((2, size, 4 * size), np.float32), out])
+    texts = [f"x{k}" for k in range(1000)]
+    page = "<p>before</p><start>first</start>" + "".join(f"<p>{text}</p>" for text in texts)
+    assert labeller.extract([None, page, "", "<p>a"]) == ["", "\n\n".join(["first", *texts]), "", ""]
+    assert labeller.extract([None]) == [""]
+
+
 def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

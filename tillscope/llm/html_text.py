@@ -25,8 +25,6 @@ PATH, WORDS = 1 << 14, 32
 HIDDEN = 12
 #: Names and words whose weights are added up at once.
 ADDED = 1 << 12
-#: Blocks that are read in a row; longer pages are read in stretches.
-STRETCH = 256
 
 #: Elements whose content is no text of the page.
 RAW = {"script", "style", "noscript", "template", "textarea", "select", "title", "iframe", "svg", "math", "object"}
@@ -228,8 +226,8 @@ class BlockLabeller:
     def extract(self, pages: list[str | None]) -> list[str]:
         """The main text of each page; blocks are joined by an empty line."""
         found = [list(blocks(page)) for page in pages]
-        sizes = [min(STRETCH, len(own) - a) for own in found for a in range(0, len(own), STRETCH)]
-        good = iter((self.scores([b for own in found for b in own], np.array(sizes, np.int64)) > 0.5).tolist())
+        sizes = np.array([len(own) for own in found], np.int64)
+        good = iter((self.scores([b for own in found for b in own], sizes) > 0.5).tolist())
         return ["\n\n".join([text for (_, text), kept in zip(own, good) if kept]) for own in found]
 
 
