@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +33,10 @@ def lower_ascii(text: Column) -> Column:
     """A to Z in lower case; all other characters as they are."""
     ascii_only = F.octet_length(text) == F.char_length(text)  # then lower() does the same and is faster
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
+
+
+def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text ends in the bytes of all, after a first 0, and these bytes; nulls are empty."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return ends - ends[0], np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from . import (
     automaton_dedup,
     decontamination,
+    filter_audit,
     golay_dedup,
     html_text,
     inner_products,
     language_id,
+    lexical_search,
     line_dedup,
     packing,
     suffix_array_dedup,
+    token_files,
     url_rules,
 )
 
@@ -132,3 +135,23 @@ def copied_passage_digest(spark: SparkSession, folder: str) -> DataFrame:
     return automaton_dedup.drop_copied_passages(docs, window=20).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def token_file_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the ids of every document start in the corpus's token files, how many they are, and a checksum."""
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    files = token_files.write_token_files(_table(spark, folder, "documents"), tokenizer, end_id=0)
+    return token_files.read_token_files(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=50)
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language at each step of all 120 orders."""
+    judged = filter_audit.judge_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return filter_audit.audit_filters(judged, "ABCDE")
