@@ -8,23 +8,18 @@ second run over the same input gives the same tables.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import basket, flat, quality, revenue, rfm
 from ..sources import sinks
 from ..sources.kept import keep_table
 from . import reports
-from .star import forget_star, load_star
-
-# Tables and views the warehouse build writes, in build order.
-WAREHOUSE_TABLES = [
-    "dim_customer", "dim_time", "dim_item", "dim_store", "dim_payments", "fact_sales",
-    "dim_customer_region", "fact_sales_region_agg",
-]
-WAREHOUSE_VIEWS = [
-    "calendar_view", "sales_daily", "dim_region", "customer_first_purchase", "customer_rfm_final",
-    "fact_sales_view", "dim_store_view", "dim_item_view", "dim_customer_view",
-]
+from .star import Star, forget_star, load_star, star_as_of
+
+# Loads before this instant make the past warehouse of warehouse_as_of.
+PAST_LOADS = _dt.datetime(2021, 7, 1, 0, 0)
 
 # Pass-through views the dashboard reads, and the table each one shows.
 REPORTING_VIEWS = {
@@ -44,7 +39,7 @@ def publish_reporting_views(spark: SparkSession) -> list[tuple[str, DataFrame]]:
     """Create or replace the four pass-through views over the written tables."""
     out = []
     for view, table in REPORTING_VIEWS.items():
-        out.append((view, sinks.publish_view(spark.table(table), view)))
+        out.append((view, sinks.publish_table_view(spark, table, view)))
     return out
 
 
@@ -58,6 +53,36 @@ def reporting_views(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _counts(spark, publish_reporting_views(spark), "view_name", "row_count")
 
 
+def write_warehouse(star: Star, namespace: str | None = None) -> list[tuple[str, DataFrame]]:
+    """Write the dimensions, the fact and the tables derived from it, in ``namespace`` if one is given."""
+    tables = {name: star.dims[name] for name in ["dim_customer", "dim_time", "dim_item", "dim_store", "dim_payments"]}
+    tables |= {
+        "fact_sales": star.fact,
+        "dim_customer_region": star.dim_customer_region,
+        "fact_sales_region_agg": revenue.revenue_by_region(star.valid),
+    }
+    place = f"{namespace}." if namespace else ""
+    return [(name, sinks.replace_table(df, place + name)) for name, df in tables.items()]
+
+
+def warehouse_as_of(spark: SparkSession, raw_dir: str, as_of: _dt.datetime = PAST_LOADS) -> DataFrame:
+    """Weekly orders and revenue as a warehouse built at ``as_of`` shows them, beside today's.
+
+    Both warehouses are written, to the namespaces ``warehouse_then`` and
+    ``warehouse_now``; neither touches the other or the default one. Returns
+    ``week``, ``orders_then``, ``revenue_then``, ``orders_now`` and
+    ``revenue_now``; a week that one of them lacks has nulls there. Late sales
+    only add orders, but they can lower revenue, as some are returns.
+    """
+    now = load_star(spark, raw_dir)
+    weeks = []
+    for when, star in [("then", star_as_of(now, as_of)), ("now", now)]:
+        write_warehouse(star, f"warehouse_{when}")
+        summary = sinks.replace_table(revenue.weekly_sales_summary(star.valid), f"warehouse_{when}.weekly_sales_summary")
+        weeks.append(summary.toDF("week", f"orders_{when}", f"revenue_{when}"))
+    return weeks[0].join(weeks[1], "week", "full")
+
+
 def warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
     """object_name, row_count of every table and view the build writes.
 
@@ -72,14 +97,7 @@ def warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
     sinks.replace_table(quality.unique_key_violations(star.raw), "unique_key_violations")
     sinks.replace_table(quality.foreign_key_violations(star.judged), "foreign_key_violations")
 
-    written: list[tuple[str, DataFrame]] = []
-    for name in ["dim_customer", "dim_time", "dim_item", "dim_store", "dim_payments"]:
-        written.append((name, sinks.replace_table(star.dims[name], name)))
-    written.append(("fact_sales", sinks.replace_table(star.fact, "fact_sales")))
-    written.append(("dim_customer_region", sinks.replace_table(star.dim_customer_region, "dim_customer_region")))
-    written.append(
-        ("fact_sales_region_agg", sinks.replace_table(revenue.revenue_by_region(star.valid), "fact_sales_region_agg"))
-    )
+    written = write_warehouse(star)
     views = [
         ("calendar_view", flat.calendar_view(star.dims["dim_time"])),
         ("sales_daily", revenue.sales_daily(star.valid)),

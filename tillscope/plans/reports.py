@@ -14,7 +14,21 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import access, approx, basket, clv, cohorts, flat, quality, revenue, rfm, warehouse
+from ..operators import (
+    access,
+    approx,
+    basket,
+    churn,
+    clv,
+    cohorts,
+    drilldown,
+    flat,
+    quality,
+    recommend,
+    revenue,
+    rfm,
+    warehouse,
+)
 from ..sources import sinks
 from .star import Star, load_star
 
@@ -28,6 +42,9 @@ DEFAULT_READER = "analyst02@corp.test"
 # The cut-off of the segment migration report.
 MIGRATION_CUTOFF = _dt.datetime(2021, 1, 1, 0, 0)
 
+# The day from which churn is predicted.
+CHURN_DATE = _dt.date(2021, 7, 1)
+
 
 # ----------------------------------------------------------------------------- shared frames
 
@@ -221,6 +238,12 @@ def top_stores_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
     return revenue.top_stores_by_region(load_star(spark, raw_dir).valid)
 
 
+def sales_drilldown(spark: SparkSession, raw_dir: str) -> DataFrame:
+    star = load_star(spark, raw_dir)
+    places = star.dims["dim_store"].select("store_id", "district", "upazila")
+    return sinks.replace_table(drilldown.sales_drilldown(star.valid.join(places, "store_id")), "sales_drilldown")
+
+
 # ----------------------------------------------------------------------------- RFM
 
 
@@ -284,6 +307,15 @@ def rfm_segment_migration(spark: SparkSession, raw_dir: str) -> DataFrame:
     return rfm.rfm_segment_migration(load_star(spark, raw_dir).valid, MIGRATION_CUTOFF)
 
 
+def churn_prediction(spark: SparkSession, raw_dir: str, as_of: _dt.date = CHURN_DATE) -> DataFrame:
+    """Churn probabilities; the fitted model is saved, and table ``churn_model`` tells where."""
+    transactions = flat.customer_transactions(load_star(spark, raw_dir).valid)
+    predicted, model = churn.predict_churn(transactions, as_of)
+    if model:
+        sinks.save_model(model, "churn_model", as_of)
+    return predicted
+
+
 # ----------------------------------------------------------------------------- access
 
 
@@ -337,6 +369,12 @@ def market_basket_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
     return table
 
 
+def basket_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    star = load_star(spark, raw_dir)
+    names = [row["item_name"] for row in top_items_of(star).orderBy("rank").collect()]
+    return recommend.basket_recommendations(baskets_of(star), strong_rules_of(star), names)
+
+
 def item_pairs_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
     star = load_star(spark, raw_dir)
     lines = flat.customer_items(star.valid).join(star.regions, "customer_id", "left")

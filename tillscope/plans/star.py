@@ -11,12 +11,15 @@ derived from it (customer regions, RFM metrics, ...) are kept on the
 
 from __future__ import annotations
 
+import datetime as _dt
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.dates import local_time
 from ..operators import flat, warehouse
 from ..sources.kept import keep_table
 from ..sources.raw import RAW_SCHEMAS, read_all_raw, read_raw
@@ -112,6 +115,13 @@ def load_star(spark: SparkSession, raw_dir: str) -> Star:
         return star
 
 
+def star_as_of(star: Star, as_of: _dt.datetime) -> Star:
+    """The star from the loads that had arrived before ``as_of``; master tables as they are today."""
+    raw = star.raw | {"raw_sales": star.raw["raw_sales"].where(F.col("loaded_at") < local_time(as_of))}
+    judged = keep_table(warehouse.judge_sales(raw["raw_sales"], star.dims), "judged-sales")
+    return Star(star.spark, star.raw_dir, raw, star.dims, judged)
+
+
 def forget_star(spark: SparkSession, raw_dir: str) -> None:
     """Drop the session's star of ``raw_dir`` so the next use rebuilds it from the files."""
     with _LOCK:

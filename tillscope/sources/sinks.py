@@ -1,14 +1,22 @@
 """Writing results: tables, views and CSV exports.
 
-Tables are written as Parquet under the warehouse folder and registered in
-the catalog at that location, so a rerun replaces them (never appends) even
-in a new session. CSV exports keep every text value exactly: no trimming of
-leading or trailing spaces, quotes doubled, a null as an empty unquoted
-field and an empty string as ``""``.
+Each write of a table goes to a new folder. Only when all its files are there
+does the catalog entry move to it, so a failed write leaves the old rows
+readable, and a reader keeps the version it started with. Old folders are left
+to the storage's own retention rules. A name may start with a namespace
+(``then.fact_sales``), which is made on first use.
+
+CSV exports keep every text value exactly: no trimming of leading or trailing
+spaces, quotes doubled, a null as an empty unquoted field and an empty string
+as ``""``.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -36,40 +44,82 @@ CSV_READ_OPTIONS = {
 }
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    return f"{warehouse_root(spark)}/{name}"
+def _folder(spark: SparkSession, name: str) -> str:
+    return f"{warehouse_root(spark)}/{name.replace('.', '/')}"
+
+
+def _quoted(name: str) -> str:
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
+def _ensure_namespace(spark: SparkSession, name: str) -> None:
+    if "." in name:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(name.rpartition('.')[0])}")
 
 
-def replace_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
-    """Overwrite table ``name`` (data and schema) and return it read back."""
-    spark = df.sparkSession
-    path = location or table_location(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=path, source="parquet")
+def _point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Let table ``name`` show the Parquet files at ``path``: in one step if its columns stay the same."""
+    _ensure_namespace(spark, name)
+    shape = lambda df: [(f.name, f.dataType) for f in df.schema.fields]
+    if spark.catalog.tableExists(name) and shape(spark.table(name)) == shape(spark.read.parquet(path)):
+        spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
+        spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 
 
-def append_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
-    """Append ``df`` to table ``name``, creating it when missing."""
-    spark = df.sparkSession
-    path = location or table_location(spark, name)
-    df.write.mode("append").parquet(path)
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace table ``name`` (data and columns) by ``df`` and return it read back."""
+    path = f"{_folder(df.sparkSession, name)}/version-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return _point_table(df.sparkSession, name, path)
+
+
+def append_table(df: DataFrame, name: str, load: str) -> DataFrame:
+    """Add the rows of one ``load`` to table ``name``, which gets a column of that name.
+
+    The table is made when it is missing. Appending a load again replaces its
+    rows, so a rerun duplicates nothing. A table is either appended to or replaced.
+    """
+    spark, path = df.sparkSession, f"{_folder(df.sparkSession, name)}/loads"
+    df.write.mode("overwrite").parquet(f"{path}/load={load}")
     if not spark.catalog.tableExists(name):
+        _ensure_namespace(spark, name)
         spark.catalog.createTable(name, path=path, source="parquet")
     else:
         spark.catalog.refreshTable(name)
+        spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 
+def save_model(model: PipelineModel, name: str, as_of: date) -> DataFrame:
+    """Save a fitted model to a new folder; table ``name`` (``as_of``, ``path``) then shows this one.
+
+    ``PipelineModel.load(path)`` brings it back for later scoring.
+    """
+    spark = SparkSession.active()
+    path = f"{_folder(spark, name)}/model-{uuid.uuid4().hex}"
+    model.save(path)
+    return replace_table(spark.createDataFrame([(as_of, path)], "as_of date, path string"), name)
+
+
+def publish_table_view(spark: SparkSession, table: str, view: str) -> DataFrame:
+    """Create or replace ``view``, which every session of the catalog can read, over a written table."""
+    _ensure_namespace(spark, view)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quoted(view)} AS SELECT * FROM {_quoted(table)}")
+    return spark.table(view)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Create or replace the view ``name`` over ``df`` for this session's readers."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    """The same over the rows of ``df``, which are written as table ``<name>_rows``."""
+    replace_table(df, f"{name}_rows")
+    return publish_table_view(df.sparkSession, f"{name}_rows", name)
 
 
 def drop_view(spark: SparkSession, name: str) -> None:
-    spark.catalog.dropTempView(name)
+    spark.sql(f"DROP VIEW IF EXISTS {_quoted(name)}")
 
 
 def export_path(spark: SparkSession, dataset: str, export_dir: str | None = None) -> str:
