@@ -1,96 +1,35 @@
-"""Special functions as Spark column expressions.
+"""Log-gamma and its first two derivatives for arrays of positive numbers.
 
-Spark SQL has no log-gamma. ``lgamma`` here shifts small arguments up by
-the recurrence lnG(z) = lnG(z + 8) - ln(z (z+1) ... (z+7)) and then uses the
-Stirling series, whose error at z >= 8 is below 1e-11; it stays inside
-whole-stage code generation, unlike a Python UDF.
-
-Arguments are bound once through a one-element ``transform`` (``let``), so a
-formula that uses a value many times does not copy its expression tree each
-time; nested formulas stay linear in size.
+Small arguments are raised by eight with the recurrence of each function; there
+the asymptotic series are exact to about 1e-11.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-_HALF_LN_2PI = 0.5 * math.log(2 * math.pi)
-_SHIFT = 8
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``body`` with ``value`` bound to a lambda variable."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def _stirling(w: Column) -> Column:
-    w2 = w * w
-    series = (
-        F.lit(1.0 / 12.0) / w
-        - F.lit(1.0 / 360.0) / (w2 * w)
-        + F.lit(1.0 / 1260.0) / (w2 * w2 * w)
-        - F.lit(1.0 / 1680.0) / (w2 * w2 * w2 * w)
-    )
-    return (w - 0.5) * F.log(w) - w + F.lit(_HALF_LN_2PI) + series
-
-
-def _lgamma_bound(z: Column) -> Column:
-    shift = F.lit(0.0)
-    for j in range(_SHIFT):
-        shift = shift + F.log(z + j)
-    small = _stirling(z + _SHIFT) - shift
-    return F.when(z >= _SHIFT, _stirling(z)).otherwise(small)
-
-
-def lgamma(z: Column) -> Column:
-    """ln Gamma(z) for z > 0 (``z`` bound once, for large argument expressions)."""
-    return let(z, _lgamma_bound)
-
-
-def lgamma_simple(z: Column) -> Column:
-    """ln Gamma(z) for z > 0, for a small argument expression such as ``x + 1.5``.
-
-    No lambda is involved, so the whole expression is code-generated.
-    """
-    return _lgamma_bound(z)
-
-
-def lbeta(a: Column, b: Column) -> Column:
-    """ln B(a, b) = lnG(a) + lnG(b) - lnG(a + b)."""
-    return lgamma(a) + lgamma(b) - lgamma(a + b)
-
+import numpy as np
 
-def log_sum_exp(x: Column, y: Column) -> Column:
-    """ln(e^x + e^y) without overflow; a null ``y`` means the term is absent."""
+_SHIFT = np.arange(8.0)
 
-    def body(pair: Column) -> Column:
-        u, v = pair["u"], pair["v"]
-        m = F.greatest(u, F.coalesce(v, u))
-        return F.when(v.isNull(), u).otherwise(m + F.log(F.exp(u - m) + F.exp(v - m)))
 
-    return let(F.struct(x.alias("u"), y.alias("v")), body)
+def _raised(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``z`` raised by eight, and the eight numbers on the way there."""
+    z = np.asarray(z, float)
+    return z + len(_SHIFT), z[..., None] + _SHIFT
 
 
-# SQL text forms, for queries that are re-planned many times (one parse on
-# the JVM side instead of thousands of column objects built from Python).
+def log_gamma(z: np.ndarray) -> np.ndarray:
+    w, steps = _raised(z)
+    series = 1 / (12 * w) - 1 / (360 * w**3) + 1 / (1260 * w**5) - 1 / (1680 * w**7)
+    return (w - 0.5) * np.log(w) - w + 0.5 * np.log(2 * np.pi) + series - np.log(steps).sum(axis=-1)
 
 
-def stirling_sql(w: str) -> str:
-    return (
-        f"(({w}) - 0.5D) * ln({w}) - ({w}) + {_HALF_LN_2PI!r}D + 1.0D / (12.0D * ({w}))"
-        f" - 1.0D / (360.0D * power({w}, 3)) + 1.0D / (1260.0D * power({w}, 5))"
-        f" - 1.0D / (1680.0D * power({w}, 7))"
-    )
+def digamma(z: np.ndarray) -> np.ndarray:
+    w, steps = _raised(z)
+    series = 1 / (12 * w**2) - 1 / (120 * w**4) + 1 / (252 * w**6) - 1 / (240 * w**8)
+    return np.log(w) - 1 / (2 * w) - series - (1 / steps).sum(axis=-1)
 
 
-def lgamma_sql(z: str) -> str:
-    """SQL text of ln Gamma(z) for z > 0 (same method as ``lgamma``)."""
-    shift = " + ".join(f"ln(({z}) + {j}.0D)" for j in range(_SHIFT))
-    return (
-        f"(CASE WHEN ({z}) >= {_SHIFT}.0D THEN {stirling_sql(z)}"
-        f" ELSE {stirling_sql(f'({z}) + {_SHIFT}.0D')} - ({shift}) END)"
-    )
+def trigamma(z: np.ndarray) -> np.ndarray:
+    w, steps = _raised(z)
+    series = 1 / (6 * w**3) - 1 / (30 * w**5) + 1 / (42 * w**7) - 1 / (30 * w**9)
+    return 1 / w + 1 / (2 * w**2) + series + (1 / steps**2).sum(axis=-1)

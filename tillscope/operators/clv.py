@@ -6,11 +6,8 @@ T the days from the first purchase day to the end of observation, and
 monetary_value the mean day total excluding the first day (0 when there is
 no repeat day). These differ from RFM's frequency and recency.
 
-Both models are fitted by Spark jobs: the likelihood of every customer is a
-column expression (log-gamma included, see ``functions.special``) and one
-aggregation per optimiser step returns the objective at the current point
-and at the central-difference points around it, so only a handful of
-numbers per step reach the driver, never the customers.
+Both models are fitted by Newton steps (see ``likelihood``), each one Spark job
+over the customers, of which only sums reach the driver.
 
 Predictions use the Gauss hypergeometric series in Euler's form,
 H = (1-z)^(a-1) 2F1(a+b-1-r, a-1; a+b+x-1; z), which converges quickly
@@ -19,17 +16,16 @@ and cannot overflow for customers with many purchase days.
 
 from __future__ import annotations
 
-import math
-import uuid
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.special import lgamma_sql
+from ..sources.kept import keep_table
+from .likelihood import average_spend, fit, objective, repeat_purchases
 
 
 @dataclass(frozen=True)
@@ -184,125 +180,6 @@ def customer_lifetime_value(
 # ----------------------------------------------------------------------------- fitting
 
 
-def _minimise(evaluate, x0: np.ndarray, max_iter: int = 300, bound: float = 25.0):
-    """BFGS with backtracking; ``evaluate(points)`` returns objective values at points.
-
-    Each call evaluates the point and its 2d central-difference neighbours
-    in one pass, so every optimiser step costs one Spark job.
-    """
-    d = len(x0)
-
-    def fg(x):
-        h = 1e-5 * np.maximum(1.0, np.abs(x))
-        pts = [x] + [x + h[i] * np.eye(d)[i] for i in range(d)] + [x - h[i] * np.eye(d)[i] for i in range(d)]
-        vals = evaluate(pts)
-        g = np.array([(vals[1 + i] - vals[1 + d + i]) / (2 * h[i]) for i in range(d)])
-        return vals[0], g
-
-    x = np.clip(np.asarray(x0, dtype=float), -bound, bound)
-    f, g = fg(x)
-    hinv = np.eye(d)
-    calm = 0
-    for _ in range(max_iter):
-        p = -hinv @ g
-        if not np.all(np.isfinite(p)) or g @ p >= 0:
-            hinv = np.eye(d)
-            p = -g
-        norm = np.linalg.norm(p)
-        if norm > 5.0:
-            p = p * (5.0 / norm)
-        step, accepted = 1.0, False
-        while step > 1e-12:
-            xn = np.clip(x + step * p, -bound, bound)
-            fn, gn = fg(xn)
-            if np.isfinite(fn) and fn <= f + 1e-4 * (g @ (xn - x)):
-                accepted = True
-                break
-            step *= 0.5
-        if not accepted:
-            break
-        s, y = xn - x, gn - g
-        sy = y @ s
-        if sy > 1e-16:
-            rho = 1.0 / sy
-            eye = np.eye(d)
-            hinv = (eye - rho * np.outer(s, y)) @ hinv @ (eye - rho * np.outer(y, s)) + rho * np.outer(s, s)
-        change = abs(f - fn)
-        x, f, g = xn, fn, gn
-        calm = calm + 1 if change <= 1e-14 * max(1.0, abs(f)) else 0
-        if calm >= 3 or np.linalg.norm(g) < 1e-10:
-            break
-    return x, f
-
-
-def _objective_job(frame: DataFrame, loglik_sql: str, names: list[str], penalizer: float):
-    """A function of points (log-parameters) to objective values, one Spark job per call.
-
-    ``loglik_sql`` is a query over the view ``{rows}`` with one row per data
-    row and point (the points travel as one exploded array literal, spliced
-    in as ``{points}``) returning ``w, pid, ll``. The text is built once; a
-    call only formats the points into it, so re-planning costs one parse.
-    One weighted sum per point comes back to the driver.
-    """
-    spark = frame.sparkSession
-    view = f"tillscope_fit_{uuid.uuid4().hex}"
-    frame.createOrReplaceTempView(view)
-
-    def evaluate(points):
-        thetas = [tuple(float(v) for v in np.exp(p)) for p in points]
-        structs = ", ".join(
-            "named_struct('pid', {}, {})".format(
-                i, ", ".join(f"'{n}', {float(v)!r}D" for n, v in zip(names, th))
-            )
-            for i, th in enumerate(thetas)
-        )
-        query = (
-            f"SELECT pid, sum(w * ll) AS l, sum(w) AS n FROM ("
-            f"{loglik_sql.format(rows=view, points=structs)}) GROUP BY pid"
-        )
-        by_id = {r["pid"]: (r["l"], r["n"]) for r in spark.sql(query).collect()}
-        out = []
-        for i, th in enumerate(thetas):
-            ll, n = by_id.get(i, (None, None))
-            val = -float(ll) / float(n) + penalizer * float(np.sum(np.square(th))) if ll is not None else float("inf")
-            out.append(val if math.isfinite(val) else float("inf"))
-        return out
-
-    return evaluate
-
-
-BGNBD_NAMES = ["r", "alpha_scaled", "a", "b"]
-GAMMA_GAMMA_NAMES = ["p", "q", "v"]
-
-
-def bgnbd_loglik_sql(scale: float) -> str:
-    """BG/NBD log-likelihood per row and point, times divided by ``scale``."""
-    g = lgamma_sql
-    s = f"{float(scale)!r}D"
-    pieces = (
-        "SELECT w, pt.pid AS pid, CAST(x AS DOUBLE) AS xd, pt.r AS r, "
-        f"{g('pt.r + x')} AS g_rx, {g('pt.r')} AS g_r, {g('pt.a')} AS g_a, {g('pt.a + 1.0D')} AS g_a1, "
-        f"{g('pt.b')} AS g_b, {g('pt.a + pt.b')} AS g_ab, {g('pt.b + x')} AS g_bx, "
-        f"{g('pt.a + pt.b + x')} AS g_abx, "
-        f"CASE WHEN x > 0 THEN {g('pt.b + x - 1.0D')} END AS g_bx1, "
-        "ln(pt.alpha_scaled) AS l_a, "
-        f"ln(CAST(T AS DOUBLE) / {s} + pt.alpha_scaled) AS l_u, "
-        f"ln(CAST(tx AS DOUBLE) / {s} + pt.alpha_scaled) AS l_t "
-        "FROM {rows} LATERAL VIEW explode(array({points})) p AS pt"
-    )
-    terms = (
-        "SELECT w, pid, g_rx - g_r + r * l_a - g_a - g_b + g_ab AS base, "
-        "g_a + g_bx - g_abx - (r + xd) * l_u AS t1, "
-        "CASE WHEN xd > 0 THEN g_a1 + g_bx1 - g_abx - (r + xd) * l_t END AS t2 "
-        f"FROM ({pieces})"
-    )
-    return (
-        "SELECT w, pid, base + CASE WHEN t2 IS NULL THEN t1 "
-        "ELSE greatest(t1, t2) + ln(exp(t1 - greatest(t1, t2)) + exp(t2 - greatest(t1, t2))) END AS ll "
-        f"FROM ({terms})"
-    )
-
-
 def bgnbd_histogram(summary: DataFrame) -> DataFrame:
     """Customers with equal (frequency, recency, T) share one weighted row."""
     return summary.groupBy(F.col("frequency").alias("x"), F.col("recency").alias("tx"), "T").agg(
@@ -310,39 +187,22 @@ def bgnbd_histogram(summary: DataFrame) -> DataFrame:
     )
 
 
-def _scale_of(hist: DataFrame) -> float:
-    return float(hist.agg(F.max("T")).first()[0] or 1.0) or 1.0
-
-
 def fit_bgnbd(summary: DataFrame, penalizer: float = 0.01) -> BetaGeoParams:
     """Fit r, alpha, a, b by minimising -mean(ln L) + penalizer * (r^2 + A^2 + a^2 + b^2).
 
     Times are divided by s = max T before fitting (A = alpha / s) and alpha is
     scaled back afterwards.
     """
-    hist = bgnbd_histogram(summary).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        scale = _scale_of(hist)
-        evaluate = _objective_job(hist, bgnbd_loglik_sql(scale), BGNBD_NAMES, penalizer)
-        best, _ = _minimise(evaluate, np.zeros(4))
-        r, big_a, a, b = np.exp(best)
-        return BetaGeoParams(float(r), float(big_a * scale), float(a), float(b))
-    finally:
-        hist.unpersist()
-
-
-def gamma_gamma_loglik_sql() -> str:
-    """Gamma-Gamma log-likelihood per row and point (p, q, v)."""
-    g = lgamma_sql
-    inner = (
-        "SELECT w, pt.pid AS pid, CAST(x AS DOUBLE) AS xd, CAST(m AS DOUBLE) AS md, "
-        "pt.p AS p, pt.q AS q, pt.v AS v FROM {rows} LATERAL VIEW explode(array({points})) e AS pt"
-    )
-    return (
-        f"SELECT w, pid, {g('p * xd + q')} - {g('p * xd')} - {g('q')} + q * ln(v) "
-        "+ (p * xd - 1.0D) * ln(md) + p * xd * ln(xd) - (p * xd + q) * ln(xd * md + v) AS ll "
-        f"FROM ({inner})"
-    )
+    rows, scale = _scaled(summary)
+    r, alpha, a, b = fit(rows, repeat_purchases, 4, penalizer).tolist()
+    return BetaGeoParams(r, alpha * scale, a, b)
+
+
+def _scaled(summary: DataFrame) -> tuple[DataFrame, float]:
+    """The rows of the BG/NBD fit with times divided by the longest, and the longest."""
+    rows = keep_table(bgnbd_histogram(summary), "purchase-histogram")
+    scale = float(rows.agg(F.max("T")).first()[0] or 1)
+    return rows.withColumn("tx", F.col("tx") / scale).withColumn("T", F.col("T") / scale), scale
 
 
 def repeat_spend(summary: DataFrame) -> DataFrame:
@@ -356,28 +216,20 @@ def repeat_spend(summary: DataFrame) -> DataFrame:
 
 def fit_gamma_gamma(summary: DataFrame, penalizer: float = 0.01) -> GammaGammaParams:
     """Fit p, q, v over customers with frequency > 0 and monetary_value > 0."""
-    rows = repeat_spend(summary).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        evaluate = _objective_job(rows, gamma_gamma_loglik_sql(), GAMMA_GAMMA_NAMES, penalizer)
-        best, _ = _minimise(evaluate, np.zeros(3))
-        p, q, v = np.exp(best)
-        return GammaGammaParams(float(p), float(q), float(v))
-    finally:
-        rows.unpersist()
+    rows = keep_table(repeat_spend(summary), "spend-histogram")
+    return GammaGammaParams(*fit(rows, average_spend, 3, penalizer).tolist())
 
 
 def bgnbd_objective(summary: DataFrame, params: BetaGeoParams, penalizer: float = 0.01) -> float:
     """The BG/NBD fit objective at ``params`` (for checking a fit)."""
-    hist = bgnbd_histogram(summary)
-    scale = _scale_of(hist)
-    theta = np.log([params.r, params.alpha / scale, params.a, params.b])
-    return _objective_job(hist, bgnbd_loglik_sql(scale), BGNBD_NAMES, penalizer)([theta])[0]
+    rows, scale = _scaled(summary)
+    theta = np.array([params.r, params.alpha / scale, params.a, params.b])
+    return objective(rows, repeat_purchases, theta, penalizer)[0]
 
 
 def gamma_gamma_objective(summary: DataFrame, params: GammaGammaParams, penalizer: float = 0.01) -> float:
     """The Gamma-Gamma fit objective at ``params``."""
-    evaluate = _objective_job(repeat_spend(summary), gamma_gamma_loglik_sql(), GAMMA_GAMMA_NAMES, penalizer)
-    return evaluate([np.log([params.p, params.q, params.v])])[0]
+    return objective(repeat_spend(summary), average_spend, np.array([params.p, params.q, params.v]), penalizer)[0]
 
 
 def params_frame(spark, params) -> DataFrame:
@@ -394,6 +246,29 @@ def clv_output(summary: DataFrame, penalizer: float = 0.01) -> DataFrame:
     return with_lifetime_value(summary.select(*columns), bg, gg)
 
 
+def holdout_validation(
+    tx: DataFrame, split: date, days: int = 180, bands: int = 7, penalizer: float = 0.01
+) -> tuple[DataFrame, BetaGeoParams]:
+    """Predicted and actual purchases in the ``days`` from ``split`` on, by a model of the sales before it.
+
+    Returns ``frequency_band`` (the repeat purchases before, from ``bands`` on
+    together), ``customers``, ``predicted_mean`` and ``actual_mean`` (days with a
+    purchase), and the fitted parameters. Only customers with a sale before count.
+    """
+    day = F.to_date("order_date")
+    summary = keep_table(clv_summary(tx.where(day < F.lit(split)), split - timedelta(days=1)), "past-purchases")
+    params = fit_bgnbd(summary, penalizer)
+    within = tx.where((day >= F.lit(split)) & (day < F.lit(split + timedelta(days=days))))
+    actual = within.select("customer_id", day.alias("day")).distinct().groupBy("customer_id").agg(F.count("*").alias("actual"))
+    both = summary.withColumn("predicted", _purchases_col([days], params)[0]).join(actual, "customer_id", "left")
+    by_band = both.groupBy(F.least("frequency", F.lit(bands)).cast("int").alias("frequency_band")).agg(
+        F.count("*").alias("customers"),
+        F.avg("predicted").alias("predicted_mean"),
+        F.avg(F.coalesce("actual", F.lit(0))).alias("actual_mean"),
+    )
+    return by_band, params
+
+
 def clv_by_segment(clv: DataFrame, rfm: DataFrame) -> DataFrame:
     """segment, customers, clv_sum, clv_mean, predicted_mean."""
     return (

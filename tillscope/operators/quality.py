@@ -10,9 +10,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.dates import parse_day_first, week_start
-from ..sources.raw import MASTER_IDS, SALE_CONTENT
+from ..sources.raw import ID_LENGTH, MASTER_IDS, SALE_CONTENT, TEXT_LENGTHS
 from .warehouse import SALE_CHECKS
 
 
@@ -71,6 +72,46 @@ def foreign_key_violations(judged: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(SALE_CHECKS)}, {stack}) AS (foreign_key, n)")
 
 
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """Rows, nulls, distinct values and too long texts of each column, from one reading of the table.
+
+    Equal values of a column are counted before anything is shuffled.
+    """
+    limits = {
+        f.name: TEXT_LENGTHS.get(f.name, ID_LENGTH)
+        for f in df.schema.fields
+        if f.dataType == T.StringType() and f.name != "description"
+    }
+    limit = F.create_map(*[F.lit(v) for pair in limits.items() for v in pair])[F.col("column_name")]
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])
+    values = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    return values.groupBy(F.lit(table).alias("table_name"), "column_name").agg(
+        F.sum("n").alias("row_count"),
+        total(F.col("value").isNull()).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        total(F.char_length("value") > limit).alias("too_long"),
+    )
+
+
+def warehouse_audit(raw: dict[str, DataFrame], key_violations: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """The profile of every column of the ``raw`` tables, with what the key audits found.
+
+    ``conflicting_ids`` counts ids with different rows, for the id of a master
+    table, and ``unmatched_rows`` sale rows that name no master row, for each id
+    in them; both are null elsewhere. A column of an empty table has no row.
+    """
+    profiles = reduce(DataFrame.unionByName, [column_profile(df, name) for name, df in raw.items()])
+    ids = profiles.sparkSession.createDataFrame(list(MASTER_IDS.items()), "table_name string, column_name string")
+    conflicts = key_violations.where("n_distinct > 1").groupBy("table_name").agg(F.count("*").alias("conflicting_ids"))
+    conflicts = ids.join(conflicts, "table_name", "left").na.fill(0)
+    unmatched = unmatched.select(F.lit("raw_sales").alias("table_name"), F.col("foreign_key").alias("column_name"), F.col("n").alias("unmatched_rows"))
+    column = ["table_name", "column_name"]
+    return profiles.join(conflicts, column, "left").join(unmatched, column, "left").select(
+        *column, "row_count", "nulls", "distinct_values", "too_long", "conflicting_ids", "unmatched_rows"
+    )
+
+
 def orphan_customer_count(judged: DataFrame) -> DataFrame:
     """invalid_customers: rows (redeliveries removed) with a null or unknown customer."""
     kept = judged.where(~F.col("redelivered"))

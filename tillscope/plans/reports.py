@@ -23,6 +23,7 @@ from ..operators import (
     cohorts,
     drilldown,
     flat,
+    profile,
     quality,
     recommend,
     revenue,
@@ -45,6 +46,9 @@ MIGRATION_CUTOFF = _dt.datetime(2021, 1, 1, 0, 0)
 # The day from which churn is predicted.
 CHURN_DATE = _dt.date(2021, 7, 1)
 
+# The first day that the lifetime-value model is tested on.
+HOLDOUT_DATE = _dt.date(2021, 1, 1)
+
 
 # ----------------------------------------------------------------------------- shared frames
 
@@ -172,6 +176,14 @@ def foreign_key_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.foreign_key_violations(load_star(spark, raw_dir).judged)
 
 
+def warehouse_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The audit of every raw column; it and both key audits are written as tables."""
+    star = load_star(spark, raw_dir)
+    keys = sinks.replace_table(quality.unique_key_violations(star.raw), "unique_key_violations")
+    unmatched = sinks.replace_table(quality.foreign_key_violations(star.judged), "foreign_key_violations")
+    return sinks.replace_table(quality.warehouse_audit(star.raw, keys, unmatched), "warehouse_audit")
+
+
 def time_parse_failures(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.time_parse_failures(load_star(spark, raw_dir).raw["raw_time"])
 
@@ -451,6 +463,22 @@ def clv_output(spark: SparkSession, raw_dir: str) -> DataFrame:
     return table
 
 
+def clv_holdout_validation(spark: SparkSession, raw_dir: str, split: _dt.date = HOLDOUT_DATE) -> DataFrame:
+    """Predicted and actual purchases after ``split``; table ``bgnbd_holdout_parameters`` keeps the fit."""
+    bands, fitted = clv.holdout_validation(flat.customer_transactions(load_star(spark, raw_dir).valid), split)
+    sinks.replace_table(clv.params_frame(spark, fitted), "bgnbd_holdout_parameters")
+    return bands
+
+
+def customer_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row for each customer, written as a table with the view ``customer_profile_view``."""
+    star = load_star(spark, raw_dir)
+    known = profile.customer_profile(star.dims["dim_customer"], star.valid, rfm_table_of(star), clv_output_of(star))
+    table = sinks.replace_table(known, "customer_profile")
+    sinks.publish_table_view(spark, "customer_profile", "customer_profile_view")
+    return table
+
+
 def clv_by_segment(spark: SparkSession, raw_dir: str) -> DataFrame:
     star = load_star(spark, raw_dir)
     return clv.clv_by_segment(clv_output_of(star), rfm_table_of(star))

@@ -106,6 +106,15 @@ MASTER_IDS: dict[str, str] = {
     "raw_payment": "payment_id",
 }
 
+# Declared lengths of text columns in characters; a description has none, all others have ID_LENGTH.
+TEXT_LENGTHS: dict[str, int] = {
+    "c_name": 100, "item_name": 100, "supplier": 100,
+    "contact": 50, "region": 50, "district": 50, "upazila": 50,
+    "manufacture_country": 50, "payment_type": 50, "bank_name": 50,
+    "date_time": 30, "category": 30,
+}
+ID_LENGTH = 20
+
 # The sale content: every raw_sales column but the load time.
 SALE_CONTENT = [f.name for f in RAW_SALES.fields if f.name != "loaded_at"]
 
