@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import local_time, whole_days_between
@@ -161,11 +161,16 @@ def customer_rfm_final(rfm: DataFrame, customer_region_table: DataFrame) -> Data
     ).select(*RFM_COLUMNS, "segment", "region")
 
 
+def _mean_spend() -> Column:
+    """The mean of ``monetary`` from its exact sum; the mean of decimals would be cut to six places."""
+    return F.sum("monetary").cast("double") / F.count("monetary")
+
+
 def segment_avg_monetary(rfm: DataFrame) -> DataFrame:
     """segment, avg_monetary, highest first."""
     return (
         rfm.groupBy("segment")
-        .agg(F.avg("monetary").cast("double").alias("avg_monetary"))
+        .agg(_mean_spend().alias("avg_monetary"))
         .orderBy(F.desc("avg_monetary"), "segment")
     )
 
@@ -173,7 +178,7 @@ def segment_avg_monetary(rfm: DataFrame) -> DataFrame:
 def segment_profile(rfm: DataFrame) -> DataFrame:
     """segment, monetary_mean, monetary_sum, frequency_mean, recency_mean, rounded half-even."""
     return rfm.groupBy("segment").agg(
-        F.bround(F.avg("monetary").cast("double"), 2).alias("monetary_mean"),
+        F.bround(_mean_spend(), 2).alias("monetary_mean"),
         F.bround(F.sum("monetary").cast("double"), 2).alias("monetary_sum"),
         F.bround(F.avg(F.col("frequency").cast("double")), 2).alias("frequency_mean"),
         F.bround(F.avg(F.col("recency").cast("double")), 2).alias("recency_mean"),
