@@ -1,4 +1,6 @@
 import datetime as dt
+import time
+from decimal import Decimal
 
 import pytest
 
@@ -41,3 +43,29 @@ def test_a_load_split_over_batches_and_restarts_is_judged_as_one(spark, dims, tm
     assert [(r["order_id"], r["reason"]) for r in stream.quarantine().collect()] == [("O1", "redelivered")]
     # Only the last load comes after one whose sales are over 28 days younger than its own.
     assert [r["order_id"] for r in stream.late_rows().collect()] == ["O4"]
+
+
+def test_loads_read_out_of_order_count_each_sale_once(spark, dims, tmp_path):
+    sold = lambda order, time, load: (*_sale(order, time, load)[:9], Decimal(7), LOADS[load])
+    unknown = ("O9", "P1", None, "T1", "I1", "S1", 1, "ea", None, None)
+    files = [  # the latest load lands first; each file is a batch of its own
+        [sold("O1", "T1", 2), sold("O1", "T1", 2), sold("O2", "T2", 2), (*unknown, LOADS[2])],
+        [sold("O1", "T1", 1), sold("O3", "T1", 1), (*unknown, LOADS[1])],
+        [sold("O1", "T1", 0), sold("O3", "T1", 0), sold("O3", "T1", 0)],
+    ]
+    for rows in files:
+        spark.createDataFrame(rows, RAW_SCHEMAS["raw_sales"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        time.sleep(1.1)  # the stream takes files by age
+    stream = SalesStream(spark, f"{tmp_path}/landing", f"{tmp_path}/state", dims)
+    stream.start(f"{tmp_path}/checkpoint", files_per_batch=1).awaitTermination()
+    assert sorted(r["order_id"] for r in stream.fact().collect()) == ["O1", "O2", "O3", "O3"]
+    reasons = sorted((r["order_id"], r["loaded_at"], r["reason"]) for r in stream.quarantine().collect())
+    assert reasons == [
+        ("O1", LOADS[1], "redelivered"), ("O1", LOADS[2], "redelivered"), ("O1", LOADS[2], "redelivered"),
+        ("O3", LOADS[1], "redelivered"), ("O9", LOADS[1], "null_customer_id"), ("O9", LOADS[2], "redelivered"),
+    ]
+    assert tuple(stream.kpi_summary().first())[:3] == (28, 3, 1)
+    assert stream.rfm_metrics().first()["frequency"] == 4
+    assert stream.top_items().first()["lines"] == 4
+    assert sum(r["revenue"] for r in stream.sales_daily().collect()) == 28
+    assert {r["total_orders"]: r["total_revenue"] for r in stream.weekly_sales_summary().collect()} == {2: 21, 1: 7}

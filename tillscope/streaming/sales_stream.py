@@ -1,17 +1,20 @@
 """Streaming ingest of weekly sale loads, exactly once across restarts.
 
-Loads land as Parquet files in a folder (one or more files per load, in load
-order). ``SalesStream`` reads them with Structured Streaming and handles each
-micro-batch in ``foreachBatch``:
+Loads land as Parquet files in a folder. ``SalesStream`` reads them with
+Structured Streaming and handles each micro-batch in ``foreachBatch``:
 
 1. rows are judged by the fact rules: a row equal (but for ``loaded_at``) to a
-   row received in an earlier load is a redelivery; a row with a null or
-   unknown id goes to the quarantine with its reason; the rest are valid;
-2. valid rows, quarantined rows and the contents received are appended to
+   row of an earlier load is a redelivery; a row with a null or unknown id goes
+   to the quarantine with its reason; the rest are valid;
+2. valid rows, quarantined rows and ids of the contents received are appended to
    tables partitioned by batch id;
 3. per-view states (first purchases, latest regions, RFM inputs, daily and
-   weekly revenue, item counts, headline figures, late lines) are updated by
-   merging the previous snapshot with the batch's contribution.
+   weekly revenue, item counts, headline figures) are updated by merging the
+   previous snapshot with the batch's contribution.
+
+Files may be read in any order and in any number at a time. When an earlier load
+comes after a later one, its rows overtake their copies from the later load:
+these turn into redeliveries, and the states lose what they had added.
 
 Every write of batch ``k`` overwrites only partition ``batch_id=k`` and reads
 only partitions below ``k``, so a batch that is replayed after a failure
@@ -23,7 +26,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +39,12 @@ from ..sources.raw import RAW_SALES, SALE_CONTENT
 LATE_AFTER = _dt.timedelta(days=28)
 
 
+def content_id() -> Column:
+    """128 bits that stand for everything in a sale row but its load time; nulls count as values of their own."""
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in SALE_CONTENT])
+    return F.struct(F.xxhash64(nulls, *SALE_CONTENT).alias("a"), F.xxhash64(F.lit("b"), nulls, *SALE_CONTENT).alias("b"))
+
+
 class SalesStream:
     """Micro-batch ingest of sale loads from ``landing_dir`` into tables under ``state_dir``."""
 
@@ -87,11 +96,7 @@ class SalesStream:
     # ------------------------------------------------------------------ stream
 
     def start(self, checkpoint: str, files_per_batch: int = 64, available_now: bool = True) -> StreamingQuery:
-        """Start the stream; with ``available_now`` it stops after the landed files.
-
-        Files are taken by age, so loads must land in their order; those that
-        land together must fit one batch.
-        """
+        """Start the stream; with ``available_now`` it stops after the landed files."""
         source = (
             self.spark.readStream.schema(RAW_SALES)
             .option("maxFilesPerTrigger", files_per_batch)
@@ -108,30 +113,39 @@ class SalesStream:
         finally:
             batch.unpersist()
 
-    def _judge(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        rows = warehouse.mark_redeliveries(batch).withColumn("content", content_id())
+        received = rows.groupBy("content").agg(F.min("loaded_at").alias("loaded_at"))
         seen = self._before("received", batch_id)
-        marked = warehouse.mark_redeliveries(batch)
         if seen is not None:
+            # Only contents of this batch go on, each with the first load that brought it before.
+            known = seen.join(received.select("content"), "content", "left_semi").groupBy("content")
+            known = known.agg(F.min("loaded_at").alias("first_load")).persist()
             # A load may arrive in several batches, so only an earlier load makes a row a redelivery.
-            keys = seen.groupBy(*SALE_CONTENT).agg(F.min("loaded_at").alias("first_load"))
-            cond = [marked[c].eqNullSafe(keys[c]) for c in SALE_CONTENT]
-            again = marked["redelivered"] | F.coalesce(keys["first_load"] < marked["loaded_at"], F.lit(False))
-            marked = marked.join(keys, cond, "left").select(
-                *[marked[c] for c in batch.columns], again.alias("redelivered")
-            )
-        return warehouse.judge_marked(marked, self.dims)
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        judged = self._judge(batch, batch_id).persist()
+            again = F.col("redelivered") | F.coalesce(F.col("first_load") < F.col("loaded_at"), F.lit(False))
+            rows = rows.join(known, "content", "left").withColumn("redelivered", again).drop("first_load")
+            late = received.join(known, "content").where(F.col("loaded_at") < F.col("first_load"))
+            self._write(late.select("content", F.col("first_load").alias("loaded_at")), "overtaken", batch_id)
+        judged = warehouse.judge_marked(rows, self.dims).persist()
         try:
-            received = batch.groupBy(*SALE_CONTENT).agg(F.min("loaded_at").alias("loaded_at"))
             self._write(received, "received", batch_id)
             valid = warehouse.valid_sales(judged)
             self._write(valid, "fact", batch_id)
-            self._write(warehouse.sales_quarantine(judged), "quarantine", batch_id)
-            self._update_states(valid, batch_id)
+            quarantined = judged.where(F.col("reason").isNotNull())
+            self._write(quarantined.select(*[f.name for f in RAW_SALES.fields], "content", "reason"), "quarantine", batch_id)
+            self._update_states(valid, self._taken_back(batch_id), batch_id)
         finally:
             judged.unpersist()
+            if seen is not None:
+                known.unpersist()
+
+    def _taken_back(self, batch_id: int) -> DataFrame | None:
+        """Fact rows of earlier batches whose contents this batch brings from an earlier load."""
+        overtaken, fact = self._read("overtaken"), self._before("fact", batch_id)
+        if overtaken is None or fact is None:
+            return None
+        now = overtaken.where(F.col("batch_id") == batch_id).select("content", "loaded_at")
+        return None if now.isEmpty() else fact.join(now, ["content", "loaded_at"], "left_semi")
 
     # ------------------------------------------------------------------ states
 
@@ -154,8 +168,17 @@ class SalesStream:
             fresh = fresh.join(prev, keys.columns, "left_anti")
         self._write(fresh, name, batch_id)
 
-    def _update_states(self, valid: DataFrame, batch_id: int) -> None:
+    def _update_states(self, valid: DataFrame, taken_back: DataFrame | None, batch_id: int) -> None:
+        """Merge the batch into the states.
+
+        Rows taken back count less. Their contents stay, by copies of an earlier
+        load, so the first and last dates and the distinct keys stay as well.
+        """
         money0 = F.lit(0).cast("decimal(20,2)")
+        counted = valid.withColumn("lines", F.lit(1))
+        if taken_back is not None:
+            less = taken_back.withColumn("lines", F.lit(-1)).withColumn("total_price", (-F.col("total_price")).cast("decimal(10,2)"))
+            counted = counted.unionByName(less)
         first = valid.groupBy("customer_id").agg(F.min("order_date").alias("first_purchase_date"))
         self._merge("first_purchase", batch_id, first, ["customer_id"], [F.min("first_purchase_date").alias("first_purchase_date")])
 
@@ -163,9 +186,9 @@ class SalesStream:
         latest = valid.groupBy("customer_id").agg(F.min(pick).alias("pick"))
         self._merge("latest_region", batch_id, latest, ["customer_id"], [F.min("pick").alias("pick")])
 
-        rfm_part = valid.groupBy("customer_id").agg(
+        rfm_part = counted.groupBy("customer_id").agg(
             F.max("order_date").alias("last_sale"),
-            F.count("order_id").alias("frequency"),
+            F.coalesce(F.sum(F.when(F.col("order_id").isNotNull(), F.col("lines"))), F.lit(0)).alias("frequency"),
             F.coalesce(F.sum("total_price"), money0).alias("monetary"),
         )
         self._merge(
@@ -173,51 +196,41 @@ class SalesStream:
             [F.max("last_sale").alias("last_sale"), F.sum("frequency").alias("frequency"), F.sum("monetary").alias("monetary")],
         )
 
-        daily = valid.groupBy(F.to_date("order_date").alias("order_date"), "region").agg(F.sum("total_price").alias("revenue"))
+        daily = counted.groupBy(F.to_date("order_date").alias("order_date"), "region").agg(F.sum("total_price").alias("revenue"))
         self._merge("daily", batch_id, daily, ["order_date", "region"], [F.sum("revenue").alias("revenue")])
 
         monday = week_start(F.col("order_date")).alias("monday")
-        weekly = valid.groupBy(monday).agg(F.coalesce(F.sum("total_price"), money0).alias("revenue"))
+        weekly = counted.groupBy(monday).agg(F.coalesce(F.sum("total_price"), money0).alias("revenue"))
         self._merge("weekly_revenue", batch_id, weekly, ["monday"], [F.sum("revenue").alias("revenue")])
         self._new_keys("weekly_orders", batch_id, valid.where(F.col("order_id").isNotNull()).select(monday, "order_id"))
 
-        items = valid.where(F.col("item_name").isNotNull()).groupBy("item_name").agg(F.count(F.lit(1)).alias("lines"))
+        items = counted.where(F.col("item_name").isNotNull()).groupBy("item_name").agg(F.sum("lines").alias("lines"))
         self._merge("items", batch_id, items, ["item_name"], [F.sum("lines").alias("lines")])
 
-        kpi = valid.agg(F.coalesce(F.sum("total_price"), money0).alias("revenue")).withColumn("k", F.lit(1))
+        kpi = counted.agg(F.coalesce(F.sum("total_price"), money0).alias("revenue")).withColumn("k", F.lit(1))
         self._merge("kpi", batch_id, kpi, ["k"], [F.sum("revenue").alias("revenue")])
         self._new_keys("kpi_orders", batch_id, valid.where(F.col("order_id").isNotNull()).select("order_id"))
         self._new_keys("kpi_customers", batch_id, valid.select("customer_id"))
 
-        self._late_lines(valid, batch_id)
-
-    def _late_lines(self, valid: DataFrame, batch_id: int) -> None:
-        """Lines sold before (latest valid sale time of earlier loads) - 28 days."""
-        loads = valid.groupBy("loaded_at").agg(F.max("order_date").alias("load_max"))
-        prev = self._before("load_times", batch_id)
-        known = loads if prev is None else loads.unionByName(prev)
-        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        # One row per load: the window runs over a handful of rows.
-        marks = (
-            known.groupBy("loaded_at")
-            .agg(F.max("load_max").alias("load_max"))
-            .select("loaded_at", (F.max("load_max").over(earlier) - F.expr(f"INTERVAL {LATE_AFTER.days} DAYS")).alias("watermark"))
-        )
-        late = (
-            valid.join(F.broadcast(marks), "loaded_at")
-            .where(F.col("order_date") < F.col("watermark"))
-            .select("order_id", "customer_id", F.col("order_date").alias("sale_time"), "loaded_at")
-        )
-        self._write(late, "late", batch_id)
-        self._write(loads, "load_times", batch_id)
-
     # ------------------------------------------------------------------ views
 
+    def _valid(self) -> DataFrame:
+        """All valid rows, without those that an earlier load has overtaken."""
+        fact, overtaken = self.all_deltas("fact"), self.all_deltas("overtaken")
+        return fact if overtaken is None else fact.join(overtaken, ["content", "loaded_at"], "left_anti")
+
     def fact(self) -> DataFrame:
-        return warehouse.fact_sales_of_valid(self.all_deltas("fact"))
+        return warehouse.fact_sales_of_valid(self._valid())
 
     def quarantine(self) -> DataFrame:
-        return self.all_deltas("quarantine")
+        """Every row left out of the fact, with its first reason."""
+        rows, overtaken = self.all_deltas("quarantine"), self.all_deltas("overtaken")
+        if overtaken is not None:
+            taken_back = self.all_deltas("fact").join(overtaken, ["content", "loaded_at"], "left_semi")
+            rows = rows.unionByName(taken_back.withColumn("reason", F.lit("redelivered")).select(*rows.columns))
+            late = overtaken.distinct().withColumn("late", F.lit("redelivered"))
+            rows = rows.join(late, ["content", "loaded_at"], "left").withColumn("reason", F.coalesce("late", "reason"))
+        return rows.select(*[f.name for f in RAW_SALES.fields], "reason")
 
     def first_purchase(self) -> DataFrame:
         return self.latest("first_purchase").select("customer_id", "first_purchase_date")
@@ -272,4 +285,17 @@ class SalesStream:
         )
 
     def late_rows(self) -> DataFrame:
-        return self.all_deltas("late")
+        """Lines sold before (latest valid sale time of earlier loads) - 28 days."""
+        valid = self._valid()
+        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+        # One row per load: the window runs over a handful of rows.
+        marks = (
+            valid.groupBy("loaded_at")
+            .agg(F.max("order_date").alias("load_max"))
+            .select("loaded_at", (F.max("load_max").over(earlier) - F.expr(f"INTERVAL {LATE_AFTER.days} DAYS")).alias("watermark"))
+        )
+        return (
+            valid.join(marks, "loaded_at")
+            .where(F.col("order_date") < F.col("watermark"))
+            .select("order_id", "customer_id", F.col("order_date").alias("sale_time"), "loaded_at")
+        )
