@@ -40,6 +40,9 @@ INDEX_TYPES = pa.schema(
     [(n, pa.binary()) for n in ("doc_ids", "terms", "holding", "kids", "highest", "impacts")] + [("height", pa.int32())]
 )
 INDEX = ", ".join(f"{f.name} {'int' if f.name == 'height' else 'binary'}" for f in INDEX_TYPES)
+
+#: Scores, highest first, and their doc_ids.
+Best = tuple[np.ndarray, np.ndarray]
 HITS = "item_id long, doc_id long, score long"
 
 
@@ -75,8 +78,8 @@ def _spread(numbers: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def build_tree(rows: np.ndarray, columns: np.ndarray, impacts: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """Height, and from the top down and left to right: which quarters of each node are filled, its highest impact, and the cells.
+def build_tree(rows: np.ndarray, columns: np.ndarray, impacts: np.ndarray) -> tuple[int, *tuple[np.ndarray, ...]]:
+    """Height of the tree, filled quarters and highest impact of its nodes from the top down, and the cells' impacts.
 
     Quarters are bits: the lower two for the first half of the rows, of these the
     lowest for the first half of the columns.
@@ -101,7 +104,8 @@ def index_shard(doc_ids: np.ndarray, found: list[tuple], documents: int, words:
     """The index of a shard's terms, one row; ``documents`` and ``words`` are those of the corpus."""
     data, lengths, owners = (np.concatenate(part) for part in zip(*found, strict=True))
     ends = pa.py_buffer(np.append(0, np.cumsum(lengths)))
-    coded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, ends, pa.py_buffer(data)]).dictionary_encode()
+    every = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, ends, pa.py_buffer(data)])
+    coded = every.dictionary_encode()
     size = len(coded.dictionary)
     pairs, times = np.unique(owners * size + coded.indices.to_numpy(), return_counts=True)
     columns, terms = np.divmod(pairs, size)
@@ -114,7 +118,7 @@ def index_shard(doc_ids: np.ndarray, found: list[tuple], documents: int, words:
     impacts = 10**9 * times // (1000 * times + 20 * length[columns])
     height, *tree = build_tree(rows[terms], columns, impacts)
     names = b" ".join(coded.dictionary.take(pa.array(order)).to_pylist())
-    own = [doc_ids.astype("<i8").tobytes(), names, holding[order].astype("<u4").tobytes(), *(t.tobytes() for t in tree), height]
+    own = [doc_ids.astype("<i8").tobytes(), names, holding[order].astype("<u4").tobytes(), *map(np.ndarray.tobytes, tree), height]
     return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(own, INDEX_TYPES.types, strict=True)], schema=INDEX_TYPES)
 
 
@@ -130,7 +134,7 @@ class TermGrid:
         self.first_kid = np.append(1, 1 + np.cumsum(_ONES[kids], dtype=np.int64))
         self.highest = np.concatenate([np.frombuffer(row.highest, np.uint8) * np.int64(ROUNDING), impacts, [0]])
 
-    def search(self, rows: np.ndarray, weights: np.ndarray, best: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, rows: np.ndarray, weights: np.ndarray, best: Best, k: int) -> Best:
         """The ``k`` best scores and their doc_ids, of this shard and of ``best``, the results so far."""
         level, column = np.array([self.height]), np.array([0])
         nodes = np.zeros((1, len(rows)), np.int64)
@@ -159,7 +163,7 @@ class TermGrid:
         return best
 
 
-def _best(scores: np.ndarray, doc_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _best(scores: np.ndarray, doc_ids: np.ndarray, k: int) -> Best:
     order = np.lexsort((doc_ids, -scores))[:k]
     return scores[order], doc_ids[order]
 

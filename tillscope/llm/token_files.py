@@ -49,7 +49,7 @@ BLANK_STARTS = [*b"\t\n\v\f\r\x1c\x1d\x1e\x1f ", 0xC2, 0xE1, 0xE2, 0xE3]
 #: How byte-level tokenizers split a text before they merge bytes.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-FILES = "part int, path string, documents long, ids long"
+FILES = "part long, path string, documents long, ids long"
 
 
 def bits_for(vocabulary: int) -> int:
@@ -167,22 +167,6 @@ def _lists(rows: list[np.ndarray]) -> pa.LargeListArray:
     return pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, rows)]), np.concatenate([*rows, np.zeros(0, np.uint32)]))
 
 
-def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int, width: int) -> DataFrame:
-    """``doc_id``, a ``place`` that orders equal doc_ids, the number ``n`` of ids and the packed ``ids`` of each row."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        encode = encoder(tokenizer_json)
-        for batch in batches:
-            ids = [np.append(own, np.uint32(end_id)) for own in encode(batch["text"])] if len(batch) else []
-            sizes, coded = pa.array(map(len, ids), pa.int64()), pa.array([pack_ids(i, width) for i in ids], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], sizes, coded], ["doc_id", "n", "ids"])
-
-    columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    coded = columns.mapInArrow(run, "doc_id long, n long, ids binary")
-    return coded.withColumn("place", F.monotonically_increasing_id())
-
-
 def _opened(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if ":" in path else (fs.LocalFileSystem(), path)
 
@@ -273,24 +257,26 @@ def write_token_files(
     spark = docs.sparkSession
     folder = folder or f"{checkpoint_root(spark)}/token-files-{uuid.uuid4().hex}"
 
-    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
+        part, encode = TaskContext.get().partitionId(), encoder(tokenizer_json)
         system, place = _opened(folder)
         system.create_dir(place)
 
         def documents() -> Iterator[tuple[int, np.ndarray]]:
-            for frame in frames:
-                doc_ids = frame["doc_id"].astype("Int64").fillna(NO_ID)
-                for doc_id, n, ids in zip(doc_ids, frame["n"], frame["ids"], strict=True):
-                    yield doc_id, unpack_ids(ids, width, n)
+            for batch in batches:
+                doc_ids = batch["doc_id"].fill_null(NO_ID).to_pylist()
+                for doc_id, ids in zip(doc_ids, encode(batch["text"]) if doc_ids else [], strict=True):
+                    yield doc_id, np.append(ids, np.uint32(end_id))
 
         path = f"{folder}/{part:06d}-{uuid.uuid4().hex}.ids"
-        counts = write_file(path, width, documents())
-        yield pd.DataFrame([(part, path, *counts)], columns=["part", "path", "documents", "ids"])
+        row = (part, path, *write_file(path, width, documents()))
+        yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], ["part", "path", "documents", "ids"])
 
-    coded = keep_table(encode_documents(docs, tokenizer_json, end_id, width), "encoded-documents")
-    in_order = coded.repartitionByRange("doc_id", "place").sortWithinPartitions("doc_id", "place")
-    files = keep_table(in_order.select("doc_id", "n", "ids").mapInPandas(write, FILES), "token-file-list")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    order = ["doc_id", "place"]  # the place keeps rows of one doc_id apart, however many there are
+    texts = texts.withColumn("place", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    files = keep_table(texts.select("doc_id", "text").mapInArrow(write, FILES), "token-file-list")
     # One row a file, so one task adds them up.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return files.where("documents > 0").select(
