@@ -10,8 +10,9 @@ of windows. Only contexts whose run occurs elsewhere go on:
   brought together by run, and a ``resolver`` (a suffix array or automaton)
   finds the windows that repeat. Only one of each set of equal contexts goes
   there;
-* if a run has more different contexts than one task should hold, their windows
-  are compared by hash instead, which Spark sums up before it shuffles.
+* if a run has more different contexts than one task should hold, each is split
+  in two, whose windows share a longer run, and these are brought together anew.
+  Contexts at the edges of a passage soon find no partner, so few go on.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ RESOLVED_SYMBOLS = 1 << 19
 
 FILED = ["doc_id", "start", "size", "run", "content"]
 SPAN = "doc_id long, start int, end int"
+#: Half a context: the place of its run in it and the size of that run come after its own start.
+HALF = "run long, content long, doc_id long, start int, place int, size int, symbols binary"
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -139,30 +142,56 @@ def _resolved(cold: DataFrame, windows: Windows, resolver: Resolver, kind: np.dt
     return together.mapInPandas(resolve, SPAN)
 
 
-def _compared(hot: DataFrame, windows: Windows, kind: np.dtype, keep_first: bool) -> DataFrame:
-    """The same for runs with very many contexts, by hashes of 128 bits of all their windows."""
+def _halves(crowded: DataFrame, windows: Windows, kind: np.dtype) -> DataFrame:
+    """Each context as two, by which side of its run the windows reach further on.
 
-    def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    The windows of a half share the run and at least half of what a window has
+    beside it, which makes their new run. Equal windows come to the same half.
+    """
+    length = windows.length
+
+    def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for k in range(0, len(frame), 512):
-                rows = []
-                for doc_id, start, own in frame.iloc[k : k + 512][["doc_id", "start", "symbols"]].itertuples(index=False):
-                    own = np.frombuffer(own, kind)
-                    for i in range(len(own) - windows.length + 1):
-                        rows.append((doc_id, start + i, xxhash.xxh3_128_digest(own[i : i + windows.length])))
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "hash"])
-
-    # Contexts of one run lie together; dealt out anew, all tasks have as many windows.
-    every = hot.repartition("doc_id", "start").mapInPandas(hashed, "doc_id long, start int, hash binary")
-    repeated = keep_table(
-        every.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
-        .where("n > 1").select("hash", "first"),
-        "repeated-windows",
-    )
-    found = every.join(repeated, "hash")
-    if keep_first:
-        found = found.where(F.struct("doc_id", "start") != F.col("first"))
-    return found.select("doc_id", "start", (F.col("start") + windows.length).alias("end"))
+            rows = []
+            for doc_id, start, place, run, own in frame[["doc_id", "start", "place", "size", "symbols"]].itertuples(index=False):
+                own, beside = np.frombuffer(own, kind), length - run
+                last = len(own) - length  # the last window; the first is 0
+                if place < 0:  # the least run, among those that all windows hold
+                    place = last + int(np.argmin(_run_hashes(own, run)[last : beside + 1] >> np.uint64(24)))
+                more = (beside + 1) // 2
+                before = 0, min(last, place - more), place - more, run + more
+                after = max(0, place - more + 1), last, place, run + beside - more + 1
+                for first, final, new_place, new_run in (before, after):
+                    if first > final:
+                        continue
+                    part, held = own[first : final + length], own[new_place : new_place + new_run]
+                    hashes = np.array([xxhash.xxh3_64_intdigest(held), xxhash.xxh3_64_intdigest(part)], np.uint64).view(np.int64)
+                    rows.append((*hashes.tolist(), doc_id, start + first, new_place - first, new_run, part.tobytes()))
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in HALF.split(", ")])
+
+    # Contexts of one run lie together; dealt out anew, all tasks have as many.
+    return crowded.repartition("doc_id", "start").mapInPandas(split, HALF)
+
+
+def _split_apart(
+    crowded: DataFrame, windows: Windows, resolver: Resolver, kind: np.dtype, keep_first: bool
+) -> Iterator[DataFrame]:
+    """The spans of runs with very many contexts, split until a resolver can take what is left of each."""
+    context = F.struct("doc_id", "start", "place", "size", "symbols")
+    while not crowded.isEmpty():
+        halves = keep_table(_halves(crowded, windows, kind), "halved-contexts")
+        classes = halves.groupBy("run", "content").agg(F.count("*").alias("n"), F.min(context).alias("first"))
+        classes = keep_table(classes, "half-classes")
+        repeated = classes.where("n > 1").select("run", "content", F.col("first.doc_id").alias("d"), F.col("first.start").alias("s"))
+        copied = halves.join(repeated, ["run", "content"])
+        if keep_first:
+            copied = copied.where("doc_id <> d or start <> s")
+        symbols = F.octet_length("symbols") / kind.itemsize
+        yield copied.select("doc_id", "start", (F.col("start") + symbols).cast("int").alias("end"))
+        kinds = classes.groupBy("run").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        left = keep_table(classes.join(kinds, "run").select("run", "kinds", "first.*"), "mixed-halves")
+        yield _resolved(left.where(F.col("kinds") <= TOGETHER), windows, resolver, kind)
+        crowded = left.where(F.col("kinds") > TOGETHER)
 
 
 def repeated_spans(texts: DataFrame, windows: Windows, resolver: Resolver, keep_first: bool) -> DataFrame:
@@ -204,9 +233,10 @@ def repeated_spans(texts: DataFrame, windows: Windows, resolver: Resolver, keep_
         texts.join(asked, "doc_id").mapInPandas(cut, "run long, kinds long, doc_id long, start int, symbols binary"),
         "mixed-contexts",
     )
-    spans = copied.union(_resolved(mixed.where(F.col("kinds") <= TOGETHER), windows, resolver, kind)).union(
-        _compared(mixed.where(F.col("kinds") > TOGETHER), windows, kind, keep_first)
-    )
+    spans = copied.union(_resolved(mixed.where(F.col("kinds") <= TOGETHER), windows, resolver, kind))
+    crowded = mixed.where(F.col("kinds") > TOGETHER).withColumn("place", F.lit(-1)).withColumn("size", F.lit(windows.run))
+    for more in _split_apart(crowded, windows, resolver, kind, keep_first):
+        spans = spans.union(more)
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
