@@ -216,6 +216,38 @@ def test_main_text_of_pages_in_other_names(spark):
     assert found[2] == found[3] == ""
 
 
+def test_blocks_of_odd_markup():
+    found = {
+        "<p title=don't>Hello world's end</p>": ["Hello world's end"],
+        "<p title='a > b' data-id=x>c</p>": ["c"],
+        "<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> be <svg><title>i</title></svg>so</p>": ["Let x=2 be so"],
+        "<p>a <my-icon class=i></my-icon>b<svg/> c<br>d<div>e": ["a b c d", "e"],
+        "<!-->a<!-- b --> c < 3 </ d": ["a c < 3 </ d"],
+        "a<title>b": ["ab"],
+        "a<script>b<p>c": ["a"],
+    }
+    assert {page: [text for _, text in html_text.blocks(page)] for page in found} == found
+
+
+def test_containers_with_unlisted_names(spark):
+    """Pages made up for this test: half have their menu, advert and comments in containers that no list names."""
+    rng = random.Random(4)
+    words = lambda low, high: " ".join(rng.choices(WORDS, k=rng.randrange(low, high)))
+    pages, articles = [], []
+    for k in range(60):
+        article = [words(2, 9), *(words(20, 90) for _ in range(rng.randrange(2, 9)))]
+        menu, advert, comments, legal = ["zq", "q7", "vv", "kk"] if k % 2 else ["nav", "advert", "comments", "footer"]
+        parts = [(menu, [words(1, 3) for _ in range(5)]), (advert, [words(3, 9)]), (None, article)]
+        parts += [(comments, [words(3, 30) for _ in range(3)]), (legal, [words(2, 12)])]
+        made = ["".join(f"<p>{text}</p>" for text in texts) for _, texts in parts]
+        named = [f"<div class={name}>{text}</div>" if name else f"<article>{text}</article>" for (name, _), text in zip(parts, made, strict=True)]
+        pages.append((k, f"<body>{''.join(named)}</body>"))
+        articles.append("\n\n".join(article))
+    frame = spark.createDataFrame(pages, "page_id long, html string")
+    found = {r["page_id"]: r["text"] for r in html_text.extract_text(frame, html_text.learn_blocks(frame)).collect()}
+    assert sum(found[k] == articles[k] for k in range(60)) >= 58
+
+
 def test_no_two_container_names_share_weights():
     others = "html body div ul ol table tbody blockquote pre h1 h2 h3 figure output wp block markdown js".split()
     names = {"", *html_text.CONTENT, *html_text.AROUND, *html_text.REPEATED, *others}
@@ -232,7 +264,7 @@ def test_long_pages_are_read_as_a_whole():
     out[0], out[-1] = 10, -5
     labeller = html_text.BlockLabeller([table, *np.zeros((2, size, 4 * size), np.float32), out])
     texts = [f"x{k}" for k in range(1000)]
-    page = "<p>before</p><start>first</start>" + "".join(f"<p>{text}</p>" for text in texts)
+    page = "<p>before</p><div class=start>first</div>" + "".join(f"<p>{text}</p>" for text in texts)
     assert labeller.extract([None, page, "", "<p>a"]) == ["", "\n\n".join(["first", *texts]), "", ""]
     assert labeller.extract([None]) == [""]
 

@@ -4,7 +4,8 @@ A page is cut into blocks of text. Each block is a vector of its tag path (the
 names, classes and ids of the elements around it) and one of its hashed words.
 A bidirectional LSTM in numpy reads a page's blocks in order and labels each
 with the whole page as context. It learns from pages whose mark-up names the
-article, dressed anew in the many names that other sites use.
+article, dressed anew in the many names that other sites use. Some names are left
+out at random, so that containers with unlisted names are judged by their surroundings.
 """
 
 from __future__ import annotations
@@ -22,16 +23,24 @@ from pyspark.sql import functions as F
 
 #: Rows of the input weights for names in tag paths and for words: so many names that hardly two share a row.
 PATH, WORDS = 1 << 14, 32
-HIDDEN = 12
+HIDDEN = 16
 #: Names and words whose weights are added up at once.
 ADDED = 1 << 12
 
-#: Elements whose content is no text of the page.
-RAW = {"script", "style", "noscript", "template", "textarea", "select", "title", "iframe", "svg", "math", "object"}
-#: Elements inside a block.
+#: Elements whose content is no text of the page: code, pictures, form fields and what stands in for media.
+RAW = set(
+    "script style noscript template textarea select title iframe svg object audio video canvas annotation annotation-xml".split()
+)
+#: Elements that start and end a block. All others, formulas and icons included, are part of the text around them.
+BLOCK = set(
+    "html head body address article aside blockquote caption center colgroup dd details dialog dir div dl dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol optgroup option p pre "
+    "search section summary table tbody td tfoot th thead tr ul".split()
+)
+#: Elements inside a block whose names say nothing about where it stands.
 INLINE = set(
-    "a abbr acronym b bdi bdo big br button cite code data del dfn em font i img input ins kbd label mark "
-    "q s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br button cite code data del dfn em font i ins kbd label mark "
+    "q s samp small span strike strong sub sup time tt u var".split()
 )
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,8 +55,13 @@ AROUND = (
     "subscribe share social form login search comment comments reply respond disqus tags pagination legal head"
 ).split()
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+#: A comment, a declaration or a tag. Quotes hold a value only directly after its equals sign.
+_TAG = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*)(?:>|\Z)",
+    re.S,
+)
+_NAMES = re.compile(r"(?<![^\s\"'/])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
 def blocks(html: str | None) -> Iterator[tuple[list[str], str]]:
@@ -55,6 +69,7 @@ def blocks(html: str | None) -> Iterator[tuple[list[str], str]]:
     html = html or ""
     path: list[tuple[str, list[str]]] = []
     parts: list[str] = []
+    endless: set[str] = set()
     at = 0
 
     def block() -> Iterator[tuple[list[str], str]]:
@@ -67,28 +82,32 @@ def blocks(html: str | None) -> Iterator[tuple[list[str], str]]:
         parts.append(html[at : tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
-        if not name:
+        if name == "br":
+            parts.append(" ")
+        if name in BLOCK:
+            yield from block()
+        if not name or name in INLINE or name in VOID:
             continue
-        if name in INLINE:
-            if name == "br":
-                parts.append(" ")
-            continue
-        yield from block()
         if tag[1]:
             for k in range(len(path) - 1, -1, -1):
                 if path[k][0] == name:
                     del path[k:]
                     break
         elif name in RAW:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(html, at)
-            at = end.end() if end else len(html)
-        elif name not in VOID:
-            if path and path[-1][0] == "p" or name in REPEATED and path and path[-1][0] == name:
+            if name in endless or name == "svg" and tag[3].endswith("/"):
+                continue
+            if end := re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I).search(html, at):
+                at = end.end()
+            elif name in ("script", "style"):
+                at = len(html)
+            else:
+                endless.add(name)
+        elif not tag[3].endswith("/") or name in BLOCK:
+            if name in BLOCK and path and (path[-1][0] == "p" or name in REPEATED and path[-1][0] == name):
                 path.pop()
             named = " ".join(m[1].strip("\"'") for m in _NAMES.finditer(tag[3]))
             path.append((name, [name, *re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower())]))
-    tail = html[at:]
-    parts.append(tail if not re.match(r"<[a-zA-Z/!]", tail) else "")
+    parts.append(html[at:])
     yield from block()
 
 
@@ -188,8 +207,8 @@ class BlockLabeller:
         return _sigmoid(np.hstack(states) @ out[:-1] + out[-1])
 
     @classmethod
-    def train(cls, texts: list[str], rounds: int = 300, pages: int = 32, seed: int = 1) -> BlockLabeller:
-        """Learn from pages that are put together from ``texts`` and the names of containers.
+    def train(cls, texts: tuple[list[str], list[str]], rounds: int = 600, pages: int = 32, seed: int = 1) -> BlockLabeller:
+        """Learn from pages that are put together from ``texts`` (see ``labelled_texts``) and the names of containers.
 
         Names and words that no such page has keep weights of zero and tell nothing.
         """
@@ -220,7 +239,7 @@ class BlockLabeller:
             for w, m, v, g, own in zip(weights, mean, square, slopes, [used, ..., ..., ...], strict=True):
                 m[own] += 0.1 * (g - m[own])
                 v[own] += 0.01 * (g * g - v[own])
-                w[own] -= 0.02 * (m[own] / (1 - 0.9**k)) / (np.sqrt(v[own] / (1 - 0.99**k)) + 1e-8)
+                w[own] -= 0.03 * (1 - k / (rounds + 1)) * (m[own] / (1 - 0.9**k)) / (np.sqrt(v[own] / (1 - 0.99**k)) + 1e-8)
         return cls(weights)
 
     def extract(self, pages: list[str | None]) -> list[str]:
@@ -231,20 +250,28 @@ class BlockLabeller:
         return ["\n\n".join([text for (_, text), kept in zip(own, good) if kept]) for own in found]
 
 
-def _made_page(rng: np.random.Generator, texts: list[str]) -> list[tuple[list[str], str, bool]]:
-    """Blocks (path, text, whether main text) of a page with an article among other things."""
+def _made_page(rng: np.random.Generator, texts: tuple[list[str], list[str]]) -> list[tuple[list[str], str, bool]]:
+    """Blocks (path, text, whether main text) of a page with an article among other things.
+
+    ``texts`` holds blocks of what is around articles, then blocks of articles; half of the blocks
+    take words from either, so that no word decides alone. Half of the pages
+    leave the names of some containers out, as if they had names that nobody listed: the article
+    is then told from the rest by the names that are left, by its words and by its length.
+    """
     pick = lambda names: names[rng.integers(len(names))]
     plain = ["div", "section", "div", "ul", "li", "a", "wrapper", "inner", "row", "col"]
+    hidden = [(0, 0), (0, 0), (0.7, 0), (0, 1)][rng.integers(4)]
 
     def group(good: bool) -> list[tuple[list[str], str, bool]]:
         path = ["html", "body", *(pick(plain) for _ in range(rng.integers(3)))]
-        if good or rng.random() < 0.3:
+        named = rng.random() >= hidden[good]
+        if named and (good or rng.random() < 0.3):
             path += [pick(CONTENT) if rng.random() < 0.6 else "article" for _ in range(rng.integers(1, 3))]
-        if not good:
+        if named and not good:
             path += [pick(AROUND), *(pick(plain) for _ in range(rng.integers(3)))]
         made = []
         for k in range(rng.integers(1, 12 if good else 7)):
-            words = pick(texts).split()
+            words = pick(texts[good if rng.random() < 0.5 else rng.integers(2)]).split()
             size = int(rng.integers(1, 80 if rng.random() < (0.8 if good else 0.2) else 8))
             first = int(rng.integers(max(1, len(words) - size)))
             leaf = "h1" if good and not k else pick(["p", "p", "p", "li", "div", "h2", "blockquote", "td"])
@@ -257,13 +284,27 @@ def _made_page(rng: np.random.Generator, texts: list[str]) -> list[tuple[list[st
     return page
 
 
-def learn_blocks(pages: DataFrame, sample: int = 200) -> BlockLabeller:
-    """Train on words from about ``sample`` pages, whose share is drawn by a hash of their HTML."""
+def labelled_texts(found: Iterable[tuple[list[str], str]]) -> tuple[list[str], list[str]]:
+    """Texts of blocks around articles and of articles, by the names of their own containers.
+
+    A kind that no block has takes the texts of all.
+    """
+    found = list(found)
+    around = [text for path, text in found if not set(AROUND).isdisjoint(path)]
+    article = [text for path, text in found if set(AROUND).isdisjoint(path) and not set(CONTENT).isdisjoint(path)]
+    every = [text for _, text in found] or ["text"]
+    return around or every, article or every
+
+
+def learn_blocks(pages: DataFrame, sample: int = 200, characters: int = 20_000) -> BlockLabeller:
+    """Train on words from about ``sample`` pages, whose share is drawn by a hash of their HTML.
+
+    At most four times as many pages are read, and of each the first ``characters``.
+    """
     count = pages.count()
     drawn = F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < 1_000_000 * sample / max(count, 1)
-    rows = pages.where(drawn).select(F.substring("html", 1, 20_000).alias("html")).limit(4 * sample).collect()
-    texts = [text for row in rows for _, text in blocks(row["html"])]
-    return BlockLabeller.train(texts or ["text"])
+    rows = pages.where(drawn).select(F.substring("html", 1, characters).alias("html")).limit(4 * sample).collect()
+    return BlockLabeller.train(labelled_texts(block for row in rows for block in blocks(row["html"])))
 
 
 def extract_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
