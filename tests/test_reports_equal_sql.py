@@ -17,16 +17,17 @@ REPORTS = [
     "customer_transactions", "sales_with_region", "customer_items", "calendar_view", "dim_customer_region", "rfm_customer_scores",
     "segment_avg_monetary", "segment_profile", "top_customers", "segment_revenue_share", "segment_counts", "churn_risk_by_region",
     "user_region_revenue", "cohort_assignments", "cohort_analysis", "baskets",
+    "repurchase_reminders", "revenue_change_drivers", "segment_long_term_revenue",
 ]
 
 
 def _raw_tables():
     rng = random.Random(8)
     maybe = lambda value, share=0.03: None if rng.random() < share else value
-    start = dt.datetime(2019, 1, 1)
+    start = dt.datetime(2018, 3, 1)
     times = []
     for n in range(900):
-        at = start + dt.timedelta(minutes=rng.randrange(60 * 24 * 700) // 720 * 720)  # many sales at one time
+        at = start + dt.timedelta(minutes=rng.randrange(60 * 24 * 1000) // 720 * 720)  # many sales at one time
         text = f"{at.day}-{at.month}-{at.year} {at.hour}:{at.minute}" if n % 3 else at.strftime("%d-%m-%Y %H:%M")
         times.append((f"T{n}", rng.choice([text] * 30 + [None, "", "31-02-2020 10:00", text + " "]), at.hour, at.day, 1, 1, maybe(at.month), 1, maybe(at.year)))
     times += times[:5] + [("T9", "01-01-2020 00:00", 0, 1, 1, 1, 1, 1, 2020)]

@@ -116,3 +116,39 @@ BASKETS = f"""{SALES_STEPS}
 SELECT customer_id, list_sort(list(DISTINCT item_name)) AS items FROM valid_sales JOIN top_names USING (item_name) GROUP BY customer_id"""
 BASKET_LINES = f"""{SALES_STEPS}
 SELECT customer_id, item_name, count(*) AS lines FROM valid_sales JOIN top_names USING (item_name) GROUP BY ALL"""
+REPURCHASE_REMINDERS = f"""{SALES_STEPS}, days AS (
+  SELECT DISTINCT customer_id, item_name, sold_at::DATE AS day FROM valid_sales WHERE item_name IS NOT NULL AND coalesce(quantity, 0) >= 0
+), gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY customer_id, item_name ORDER BY day) AS gap FROM days)
+SELECT customer_id, item_name, count(*) AS purchase_days, max(day) AS last_purchase, median(gap)::DOUBLE AS usual_gap,
+       max(day) + CAST(floor(median(gap) + 0.5) AS INT) AS due_date FROM gaps GROUP BY ALL HAVING count(*) >= 3"""
+REVENUE_CHANGE_DRIVERS = f"""{SALES_STEPS}, scoped AS (
+  SELECT 'all' AS scope, NULL AS region, customer_id, year(sold_at) AS y, total_price FROM valid_sales
+  UNION ALL SELECT 'region', region, customer_id, year(sold_at), total_price FROM valid_sales
+), years AS (SELECT unnest(range(min(year(sold_at)) + 1, max(year(sold_at)) + 1)) AS year FROM valid_sales),
+pairs AS (
+  SELECT scope, region, customer_id, years.year, min(y) AS first, bool_or(y = years.year) AS now, bool_or(y = years.year - 1) AS earlier,
+         coalesce(sum(total_price) FILTER (y = years.year - 1), 0) AS before, coalesce(sum(total_price) FILTER (y = years.year), 0) AS after
+  FROM scoped JOIN years ON y <= years.year GROUP BY ALL HAVING now OR earlier
+)
+SELECT scope, region, year::INT AS year, CASE WHEN first = year THEN 'new' WHEN NOT earlier THEN 'returned' WHEN NOT now THEN 'lost'
+       WHEN after > before THEN 'grown' WHEN after < before THEN 'shrunk' ELSE 'unchanged' END AS driver, count(*) AS customers,
+       CAST(sum(before) AS DECIMAL(20,2)) AS revenue_before, CAST(sum(after) AS DECIMAL(20,2)) AS revenue_after FROM pairs GROUP BY ALL"""
+SEGMENT_LONG_TERM_REVENUE = f"""{SALES_STEPS}, years AS (
+  SELECT unnest(range(min(year(sold_at)) + 1, max(year(sold_at)) + 1))::INT AS year FROM valid_sales
+), known AS (
+  SELECT y.year, customer_id, max(sold_at) AS last, count(order_id)::DOUBLE AS f, coalesce(sum(total_price), 0)::DOUBLE AS m
+  FROM valid_sales v JOIN years y ON year(v.sold_at) < y.year GROUP BY ALL
+), aged AS (SELECT *, floor((epoch(max(last) OVER (PARTITION BY year)) - epoch(last)) / 86400) + 1 AS r FROM known),
+bounds AS (
+  SELECT year, quantile_cont(r, [0.2, 0.4, 0.6, 0.8]) AS rs, quantile_cont(f, [0.2, 0.4, 0.6, 0.8]) AS fs,
+         quantile_cont(m, [0.2, 0.4, 0.6, 0.8]) AS ms FROM aged GROUP BY year
+), binned AS (
+  SELECT year, customer_id, 5 - len(list_filter(rs, lambda e: e < r)) AS r, 1 + len(list_filter(fs, lambda e: e < f)) AS f,
+         1 + len(list_filter(ms, lambda e: e < m)) AS m FROM aged JOIN bounds USING (year)
+), named AS (
+  SELECT year, customer_id, CASE WHEN r >= 4 AND f >= 4 AND m >= 4 THEN 'Champion' WHEN r >= 3 AND f >= 3 THEN 'Loyal'
+         WHEN r >= 2 THEN 'Hibernating' ELSE 'Potential' END AS segment FROM binned
+), spent AS (SELECT customer_id, year(sold_at) AS year, coalesce(sum(total_price), 0) AS revenue FROM valid_sales GROUP BY ALL)
+SELECT n.year AS segment_year, segment, y.year AS sales_year, count(*) AS customers, count(revenue) AS active_customers,
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(20,2)) AS revenue
+FROM named n JOIN years y ON y.year >= n.year LEFT JOIN spent s ON s.customer_id = n.customer_id AND s.year = y.year GROUP BY ALL"""

@@ -23,12 +23,15 @@ from ..operators import (
     cohorts,
     drilldown,
     flat,
+    forecast,
     profile,
     quality,
     recommend,
+    repurchase,
     revenue,
     rfm,
     warehouse,
+    yearly,
 )
 from ..sources import sinks
 from .star import Star, load_star
@@ -256,6 +259,18 @@ def sales_drilldown(spark: SparkSession, raw_dir: str) -> DataFrame:
     return sinks.replace_table(drilldown.sales_drilldown(star.valid.join(places, "store_id")), "sales_drilldown")
 
 
+def revenue_change_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return yearly.revenue_change_drivers(load_star(spark, raw_dir).valid)
+
+
+def revenue_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sinks.replace_table(forecast.revenue_forecast(load_star(spark, raw_dir).valid), "revenue_forecast")
+
+
+def repurchase_reminders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return repurchase.repurchase_reminders(load_star(spark, raw_dir).valid)
+
+
 # ----------------------------------------------------------------------------- RFM
 
 
@@ -319,6 +334,10 @@ def rfm_segment_migration(spark: SparkSession, raw_dir: str) -> DataFrame:
     return rfm.rfm_segment_migration(load_star(spark, raw_dir).valid, MIGRATION_CUTOFF)
 
 
+def segment_long_term_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return yearly.segment_long_term_revenue(load_star(spark, raw_dir).valid)
+
+
 def churn_prediction(spark: SparkSession, raw_dir: str, as_of: _dt.date = CHURN_DATE) -> DataFrame:
     """Churn probabilities; the fitted model is saved, and table ``churn_model`` tells where."""
     transactions = flat.customer_transactions(load_star(spark, raw_dir).valid)
