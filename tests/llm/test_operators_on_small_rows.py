@@ -87,6 +87,14 @@ def test_fingerprints_and_their_groups(spark, docs, texts):
     assert found[0]["component_id"] == found[2]["component_id"] == 0 and found[5]["component_id"] == 4
 
 
+def test_keys_of_fingerprints_are_never_broadcast(spark):
+    nodes = spark.createDataFrame([(1, 0), (2, 7), (3, 255)], "node long, fingerprint long")
+    links = golay_dedup._links(nodes, 3)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {tuple(r) for r in links.collect()} == {(1, 2)}
+
+
 def test_golay_keys_miss_no_pair_within_three_bits():
     rng, patterns = np.random.default_rng(1), golay_dedup._patterns()
     assert (patterns >= 0).sum(1).tolist().count(6) == 1771
