@@ -48,3 +48,11 @@ def test_orphans_count_nulls_but_foreign_key_audit_lets_them_pass(spark):
     assert quality.orphan_customer_count(judged).first()["invalid_customers"] == 2
     fk = {r["foreign_key"]: r["n"] for r in quality.foreign_key_violations(judged).collect()}
     assert fk["customer_id"] == 1 and fk["item_id"] == 0
+
+
+def test_sales_are_shuffled_once_by_customer_and_once_by_time(spark):
+    sales = spark.createDataFrame([_sale("O1")], RAW_SCHEMAS["raw_sales"])
+    plan = warehouse.judge_sales(sales, build_dimensions(_raw(spark)))._jdf.queryExecution().executedPlan().toString()
+    # Sales and the dimension that they meet are each moved once; nothing is sorted for a join.
+    assert plan.count("Exchange hashpartitioning(customer_id") == plan.count("Exchange hashpartitioning(time_id") == 2
+    assert plan.count("Exchange hashpartitioning(") == 4 and "SortMergeJoin" not in plan
