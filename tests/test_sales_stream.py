@@ -69,3 +69,11 @@ def test_loads_read_out_of_order_count_each_sale_once(spark, dims, tmp_path):
     assert stream.top_items().first()["lines"] == 4
     assert sum(r["revenue"] for r in stream.sales_daily().collect()) == 28
     assert {r["total_orders"]: r["total_revenue"] for r in stream.weekly_sales_summary().collect()} == {2: 21, 1: 7}
+
+
+def test_a_repeated_batch_replaces_its_own_rows_even_by_none(spark, dims, tmp_path):
+    stream = SalesStream(spark, f"{tmp_path}/landing", f"{tmp_path}/state", dims)
+    stream._write(spark.range(3), "numbers", 0)
+    stream._write(spark.range(5), "numbers", 1)
+    stream._write(spark.range(0), "numbers", 1)
+    assert stream.all_deltas("numbers").count() == stream.latest("numbers").count() == 3

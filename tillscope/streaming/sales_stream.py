@@ -60,13 +60,8 @@ class SalesStream:
         return f"{self.state_dir}/{name}"
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        (
-            df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self._path(name))
-        )
+        """Replace the partition of ``batch_id``, written by its path, as Spark would sort rows to find partitions."""
+        df.write.mode("overwrite").parquet(f"{self._path(name)}/batch_id={batch_id}")
 
     def _read(self, name: str) -> DataFrame | None:
         try:
