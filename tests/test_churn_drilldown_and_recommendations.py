@@ -42,6 +42,12 @@ def test_drilldown_equals_grouping_at_every_level(spark):
     assert drilldown.sales_drilldown(spark.createDataFrame([], SALES)).count() == 0
 
 
+def test_drilldown_lifts_sums_of_cells_but_no_orders_or_customers(spark):
+    plan = drilldown.sales_drilldown(spark.createDataFrame([], SALES))._jdf.queryExecution().analyzed().toString()
+    lifted = [line for line in plan.splitlines() if "Generate " in line]
+    assert len(lifted) == 1 and "order_id" not in lifted[0] and "customer_id" not in lifted[0]
+
+
 def test_every_fitting_rule_recommends(spark):
     rng, names = random.Random(4), ["tea", "Tea ", "salt", "rice", "soap"]
     draw = lambda low, high: tuple(sorted(rng.sample(names, rng.randint(low, high))))
