@@ -1,7 +1,8 @@
 import datetime as dt
 
 from tillscope.operators import quality, warehouse
-from tillscope.plans.star import build_dimensions
+from tillscope.plans import incremental, reports
+from tillscope.plans.star import build_dimensions, load_star, star_as_of
 from tillscope.sources.raw import RAW_SCHEMAS
 
 LOAD1 = dt.datetime(2020, 1, 6, 3, 0)
@@ -56,3 +57,19 @@ def test_sales_are_shuffled_once_by_customer_and_once_by_time(spark):
     # Sales and the dimension that they meet are each moved once; nothing is sorted for a join.
     assert plan.count("Exchange hashpartitioning(customer_id") == plan.count("Exchange hashpartitioning(time_id") == 2
     assert plan.count("Exchange hashpartitioning(") == 4 and "SortMergeJoin" not in plan
+
+
+def _save(spark, folder, sales=()):
+    tables = _raw(spark) | {"raw_sales": spark.createDataFrame(list(sales), RAW_SCHEMAS["raw_sales"])}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def _refuse(*_):
+    raise AssertionError("sales are judged")
+
+
+def test_unreadable_times_are_found_without_judging_sales(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "judge_sales", _refuse)
+    assert reports.time_parse_failures(spark, _save(spark, tmp_path)).count() == 0
