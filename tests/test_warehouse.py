@@ -73,3 +73,8 @@ def _refuse(*_):
 def test_unreadable_times_are_found_without_judging_sales(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warehouse, "judge_sales", _refuse)
     assert reports.time_parse_failures(spark, _save(spark, tmp_path)).count() == 0
+
+
+def test_repeated_keys_are_found_without_judging_sales(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "judge_sales", _refuse)
+    assert reports.unique_key_violations(spark, _save(spark, tmp_path)).count() == 0
