@@ -78,3 +78,13 @@ def test_unreadable_times_are_found_without_judging_sales(spark, tmp_path, monke
 def test_repeated_keys_are_found_without_judging_sales(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warehouse, "judge_sales", _refuse)
     assert reports.unique_key_violations(spark, _save(spark, tmp_path)).count() == 0
+
+
+def test_a_past_warehouse_uses_what_today_s_judged(spark, tmp_path, monkeypatch):
+    sales = [_sale("O1"), _sale("O2", item="I9"), _sale("O1", loaded=LOAD2), _sale("O3", loaded=LOAD2)]
+    star = load_star(spark, _save(spark, tmp_path, sales))
+    assert star.fact.count() == 2
+    monkeypatch.setattr(warehouse, "judge_sales", _refuse)
+    then = star_as_of(star, LOAD2)
+    assert [r["order_id"] for r in then.fact.collect()] == ["O1"]
+    assert then.raw["raw_sales"].count() == then.judged.count() == 2
