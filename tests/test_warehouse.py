@@ -88,3 +88,13 @@ def test_a_past_warehouse_uses_what_today_s_judged(spark, tmp_path, monkeypatch)
     then = star_as_of(star, LOAD2)
     assert [r["order_id"] for r in then.fact.collect()] == ["O1"]
     assert then.raw["raw_sales"].count() == then.judged.count() == 2
+
+
+def test_appending_many_loads_looks_for_redeliveries_once(spark, tmp_path, monkeypatch):
+    mark, calls = warehouse.mark_redeliveries, []
+    monkeypatch.setattr(warehouse, "mark_redeliveries", lambda rows: calls.append(1) or mark(rows))
+    sales = [_sale("O1"), _sale("O1"), _sale("O1", loaded=LOAD2), _sale("O2", loaded=LOAD2), _sale("O3", item="I9", loaded=LOAD2)]
+    sales = spark.createDataFrame(sales, RAW_SCHEMAS["raw_sales"])
+    fact = incremental.append_loads(spark, sales, build_dimensions(_raw(spark)), str(tmp_path), loads_per_job=1)
+    assert sorted(r["order_id"] for r in fact.collect()) == ["O1", "O1", "O2"]
+    assert len(calls) == 1

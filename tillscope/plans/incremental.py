@@ -2,7 +2,8 @@
 
 ``append_loads`` appends the fact one weekly load at a time. Each load's
 rows are judged against the loads before it (a row equal but for
-``loaded_at`` to an earlier load's row is a redelivery), written to the
+``loaded_at`` to an earlier load's row is a redelivery), which happens once for
+all loads of a call, written to the
 fact's partition for that load, and the load is then recorded as finished.
 A restart skips finished loads and rewrites a half-done one from scratch,
 so a repeated or interrupted load never duplicates rows.
@@ -21,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 from ..functions.dates import local_time
 from ..functions.keys import extend_keys
 from ..operators import warehouse
-from ..sources.raw import SALE_CONTENT
+from ..sources.kept import keep_table
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -36,20 +37,23 @@ def finished_loads(spark: SparkSession, state_dir: str) -> list:
     return [] if done is None else sorted(r[0] for r in done.select("loaded_at").distinct().collect())
 
 
-def append_group(spark: SparkSession, raw_sales: DataFrame, dims: dict[str, DataFrame], state_dir: str, loads: list) -> None:
-    """Judge and append the rows of consecutive loads; record them as finished last.
+def judged_loads(raw_sales: DataFrame, dims: dict[str, DataFrame], loads: list) -> DataFrame:
+    """Fact rows of ``loads`` with their ``loaded_at``, kept as a table.
 
-    Redeliveries are judged per load: against every earlier load, those of
-    the group included, exactly as if the loads were appended one by one.
+    Redeliveries are judged per load against every earlier one, exactly as if the
+    loads were appended one by one. The history is read once for all of them.
     """
-    first, last = loads[0], loads[-1]
-    rows = raw_sales.where((F.col("loaded_at") >= local_time(first)) & (F.col("loaded_at") <= local_time(last)))
-    earlier = raw_sales.where(F.col("loaded_at") < local_time(first)).select(*SALE_CONTENT).distinct()
-    cond = [rows[c].eqNullSafe(earlier[c]) for c in SALE_CONTENT]
-    fresh = warehouse.mark_redeliveries(rows.join(earlier, cond, "left_anti"))
+    marked = warehouse.mark_redeliveries(raw_sales.where(F.col("loaded_at") <= local_time(loads[-1])))
+    fresh = marked.where((F.col("loaded_at") >= local_time(loads[0])) & ~F.col("redelivered"))
     fact = warehouse.judge_marked(fresh, dims).where(F.col("reason").isNull())
+    return keep_table(fact.select(*warehouse.FACT_COLUMNS, "loaded_at"), "judged-loads")
+
+
+def append_group(spark: SparkSession, fact: DataFrame, state_dir: str, loads: list) -> None:
+    """Append the fact rows of consecutive loads; record them as finished last."""
+    rows = fact.where((F.col("loaded_at") >= local_time(loads[0])) & (F.col("loaded_at") <= local_time(loads[-1])))
     (
-        fact.select(*warehouse.FACT_COLUMNS, F.date_format("loaded_at", "yyyyMMddHHmmss").alias("load"))
+        rows.select(*warehouse.FACT_COLUMNS, F.date_format("loaded_at", "yyyyMMddHHmmss").alias("load"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load")
@@ -80,8 +84,9 @@ def append_loads(
     todo = [v for v in loads if v not in done]
     if stop_after is not None:
         todo = todo[:stop_after]
+    fact = judged_loads(raw_sales, dims, todo) if todo else None
     for i in range(0, len(todo), max(1, loads_per_job)):
-        append_group(spark, raw_sales, dims, state_dir, todo[i : i + loads_per_job])
+        append_group(spark, fact, state_dir, todo[i : i + loads_per_job])
     return current_fact(spark, state_dir)
 
 
