@@ -77,3 +77,12 @@ def test_a_repeated_batch_replaces_its_own_rows_even_by_none(spark, dims, tmp_pa
     stream._write(spark.range(5), "numbers", 1)
     stream._write(spark.range(0), "numbers", 1)
     assert stream.all_deltas("numbers").count() == stream.latest("numbers").count() == 3
+
+
+def test_only_contents_of_several_loads_are_looked_up(spark, dims, tmp_path):
+    stream = SalesStream(spark, f"{tmp_path}/landing", f"{tmp_path}/state", dims)
+    received = lambda *rows: spark.createDataFrame([(c, LOADS[n]) for c, n in rows], "content string, loaded_at timestamp_ntz")
+    stream._write(received(("old", 0), ("again", 0), ("late", 1)), "received", 0)
+    stream._write(received(("new", 1), ("new", 1), ("again", 1), ("late", 0), ("both", 1), ("both", 2)), "received", 1)
+    found = {r["content"]: (r["load"], r["known_load"]) for r in stream._repeated(1).collect()}
+    assert found == {"again": (LOADS[1], LOADS[0]), "late": (LOADS[0], LOADS[1]), "both": (LOADS[1], None)}

@@ -6,8 +6,8 @@ Structured Streaming and handles each micro-batch in ``foreachBatch``:
 1. rows are judged by the fact rules: a row equal (but for ``loaded_at``) to a
    row of an earlier load is a redelivery; a row with a null or unknown id goes
    to the quarantine with its reason; the rest are valid;
-2. valid rows, quarantined rows and ids of the contents received are appended to
-   tables partitioned by batch id;
+2. the rows received, with ids of their contents, valid rows and quarantined rows
+   are appended to tables partitioned by batch id;
 3. per-view states (first purchases, latest regions, RFM inputs, daily and
    weekly revenue, item counts, headline figures) are updated by merging the
    previous snapshot with the batch's contribution.
@@ -17,7 +17,7 @@ comes after a later one, its rows overtake their copies from the later load:
 these turn into redeliveries, and the states lose what they had added.
 
 Every write of batch ``k`` overwrites only partition ``batch_id=k`` and reads
-only partitions below ``k``, so a batch that is replayed after a failure
+no later partition, so a batch that is replayed after a failure
 writes exactly what it wrote before: no loss and no double counting. Spark's
 own checkpoint records which files each batch holds.
 """
@@ -102,28 +102,20 @@ class SalesStream:
         return writer.start()
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*[f.name for f in RAW_SALES.fields]).persist()
-        try:
-            self._process(batch, int(batch_id))
-        finally:
-            batch.unpersist()
+        self._process(batch.select(*[f.name for f in RAW_SALES.fields]), int(batch_id))
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = warehouse.mark_redeliveries(batch).withColumn("content", content_id())
-        received = rows.groupBy("content").agg(F.min("loaded_at").alias("loaded_at"))
-        seen = self._before("received", batch_id)
-        if seen is not None:
-            # Only contents of this batch go on, each with the first load that brought it before.
-            known = seen.join(received.select("content"), "content", "left_semi").groupBy("content")
-            known = known.agg(F.min("loaded_at").alias("first_load")).persist()
-            # A load may arrive in several batches, so only an earlier load makes a row a redelivery.
-            again = F.col("redelivered") | F.coalesce(F.col("first_load") < F.col("loaded_at"), F.lit(False))
-            rows = rows.join(known, "content", "left").withColumn("redelivered", again).drop("first_load")
-            late = received.join(known, "content").where(F.col("loaded_at") < F.col("first_load"))
-            self._write(late.select("content", F.col("first_load").alias("loaded_at")), "overtaken", batch_id)
+        self._write(batch.withColumn("content", content_id()), "received", batch_id)
+        # The stored rows carry their ids, so these are worked out once.
+        rows = self._read("received").where(F.col("batch_id") == batch_id).drop("batch_id")
+        repeated = self._repeated(batch_id).persist()
+        late = repeated.where(F.col("load") < F.col("known_load"))
+        self._write(late.select("content", F.col("known_load").alias("loaded_at")), "overtaken", batch_id)
+        # A load may arrive in several batches, so only an earlier load makes a row a redelivery.
+        again = F.coalesce(F.least("load", "known_load") < F.col("loaded_at"), F.lit(False))
+        rows = rows.join(repeated, "content", "left").withColumn("redelivered", again).drop("load", "known_load")
         judged = warehouse.judge_marked(rows, self.dims).persist()
         try:
-            self._write(received, "received", batch_id)
             valid = warehouse.valid_sales(judged)
             self._write(valid, "fact", batch_id)
             quarantined = judged.where(F.col("reason").isNotNull())
@@ -131,8 +123,21 @@ class SalesStream:
             self._update_states(valid, self._taken_back(batch_id), batch_id)
         finally:
             judged.unpersist()
-            if seen is not None:
-                known.unpersist()
+            repeated.unpersist()
+
+    def _repeated(self, batch_id: int) -> DataFrame:
+        """Contents of the batch that came in more than one load, with its own and the known first ``load``.
+
+        Only ids and load times are shuffled to find these few, not the sales.
+        """
+        now = F.col("batch_id") == batch_id
+        loads = self._read("received").where(F.col("batch_id") <= batch_id).groupBy("content").agg(
+            F.min(F.when(now, F.col("loaded_at"))).alias("load"),
+            F.min(F.when(~now, F.col("loaded_at"))).alias("known_load"),
+            F.min("loaded_at").alias("first"),
+            F.max("loaded_at").alias("last"),
+        )
+        return loads.where(F.col("load").isNotNull() & (F.col("first") < F.col("last"))).drop("first", "last")
 
     def _taken_back(self, batch_id: int) -> DataFrame | None:
         """Fact rows of earlier batches whose contents this batch brings from an earlier load."""
@@ -156,13 +161,6 @@ class SalesStream:
         ]
         self._write(merged.select(*cols), name, batch_id)
 
-    def _new_keys(self, name: str, batch_id: int, keys: DataFrame) -> None:
-        prev = self._before(name, batch_id)
-        fresh = keys.distinct()
-        if prev is not None:
-            fresh = fresh.join(prev, keys.columns, "left_anti")
-        self._write(fresh, name, batch_id)
-
     def _update_states(self, valid: DataFrame, taken_back: DataFrame | None, batch_id: int) -> None:
         """Merge the batch into the states.
 
@@ -178,7 +176,8 @@ class SalesStream:
         self._merge("first_purchase", batch_id, first, ["customer_id"], [F.min("first_purchase_date").alias("first_purchase_date")])
 
         pick = flat.latest_first_order("order_date", "region")
-        latest = valid.groupBy("customer_id").agg(F.min(pick).alias("pick"))
+        in_region = valid.groupBy("customer_id", "region").agg(F.max("order_date").alias("order_date"))
+        latest = in_region.groupBy("customer_id").agg(F.min(pick).alias("pick"))
         self._merge("latest_region", batch_id, latest, ["customer_id"], [F.min("pick").alias("pick")])
 
         rfm_part = counted.groupBy("customer_id").agg(
@@ -197,15 +196,13 @@ class SalesStream:
         monday = week_start(F.col("order_date")).alias("monday")
         weekly = counted.groupBy(monday).agg(F.coalesce(F.sum("total_price"), money0).alias("revenue"))
         self._merge("weekly_revenue", batch_id, weekly, ["monday"], [F.sum("revenue").alias("revenue")])
-        self._new_keys("weekly_orders", batch_id, valid.where(F.col("order_id").isNotNull()).select(monday, "order_id"))
+        self._write(valid.where(F.col("order_id").isNotNull()).select(monday, "order_id").distinct(), "weekly_orders", batch_id)
 
         items = counted.where(F.col("item_name").isNotNull()).groupBy("item_name").agg(F.sum("lines").alias("lines"))
         self._merge("items", batch_id, items, ["item_name"], [F.sum("lines").alias("lines")])
 
         kpi = counted.agg(F.coalesce(F.sum("total_price"), money0).alias("revenue")).withColumn("k", F.lit(1))
         self._merge("kpi", batch_id, kpi, ["k"], [F.sum("revenue").alias("revenue")])
-        self._new_keys("kpi_orders", batch_id, valid.where(F.col("order_id").isNotNull()).select("order_id"))
-        self._new_keys("kpi_customers", batch_id, valid.select("customer_id"))
 
     # ------------------------------------------------------------------ views
 
@@ -249,7 +246,7 @@ class SalesStream:
 
     def weekly_sales_summary(self) -> DataFrame:
         revenue = self.latest("weekly_revenue")
-        orders = self.all_deltas("weekly_orders").groupBy("monday").agg(F.count(F.lit(1)).alias("total_orders"))
+        orders = self.all_deltas("weekly_orders").groupBy("monday").agg(F.count_distinct("order_id").alias("total_orders"))
         return revenue.join(orders, "monday", "left").select(
             week_label(F.col("monday")).alias("week"),
             F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
@@ -264,8 +261,8 @@ class SalesStream:
 
     def kpi_summary(self) -> DataFrame:
         revenue = self.latest("kpi").select(F.col("revenue").cast("decimal(20,2)").alias("total_revenue"))
-        orders = self.all_deltas("kpi_orders").agg(F.count(F.lit(1)).alias("total_orders"))
-        customers = self.all_deltas("kpi_customers").agg(F.count(F.lit(1)).alias("total_customers"))
+        orders = self.all_deltas("weekly_orders").agg(F.count_distinct("order_id").alias("total_orders"))
+        customers = self.latest("first_purchase").agg(F.count(F.lit(1)).alias("total_customers"))
         # Three one-row frames side by side.
         one = revenue.withColumn("k", F.lit(1)).join(orders.withColumn("k", F.lit(1)), "k").join(
             customers.withColumn("k", F.lit(1)), "k"
