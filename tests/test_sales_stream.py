@@ -86,3 +86,15 @@ def test_only_contents_of_several_loads_are_looked_up(spark, dims, tmp_path):
     stream._write(received(("new", 1), ("new", 1), ("again", 1), ("late", 0), ("both", 1), ("both", 2)), "received", 1)
     found = {r["content"]: (r["load"], r["known_load"]) for r in stream._repeated(1).collect()}
     assert found == {"again": (LOADS[1], LOADS[0]), "late": (LOADS[0], LOADS[1]), "both": (LOADS[1], None)}
+
+
+def test_views_of_customers_are_read_from_one_state(spark, dims, tmp_path):
+    rows = [[_sale("O1", "T1", 0), _sale("O2", "T2", 0)], [_sale("O3", "T1", 1)]]
+    stream = SalesStream(spark, f"{tmp_path}/landing", f"{tmp_path}/state", dims)
+    for batch_id, sales in enumerate(rows):
+        stream.process_batch(spark.createDataFrame(sales, RAW_SCHEMAS["raw_sales"]), batch_id)
+    written = {folder.name for folder in (tmp_path / "state").iterdir()}
+    assert written == {"received", "repeated", "fact", "quarantine", "customers", "daily", "weekly_orders", "items"}
+    assert tuple(stream.first_purchase().first()) == ("C1", dt.datetime(2020, 1, 2, 10))
+    assert tuple(stream.latest_region().first()) == ("C1", "EAST")
+    assert tuple(stream.rfm_metrics().first()) == ("C1", 1, 3, 0)

@@ -8,9 +8,9 @@ Structured Streaming and handles each micro-batch in ``foreachBatch``:
    to the quarantine with its reason; the rest are valid;
 2. the rows received, with ids of their contents, valid rows and quarantined rows
    are appended to tables partitioned by batch id;
-3. per-view states (first purchases, latest regions, RFM inputs, daily and
-   weekly revenue, item counts, headline figures) are updated by merging the
-   previous snapshot with the batch's contribution.
+3. three states (customers by region, daily revenue, item counts), from which all
+   views are read, are updated by merging the previous snapshot with the batch's
+   contribution.
 
 Files may be read in any order and in any number at a time. When an earlier load
 comes after a later one, its rows overtake their copies from the later load:
@@ -37,6 +37,9 @@ from ..operators import flat, warehouse
 from ..sources.raw import RAW_SALES, SALE_CONTENT
 
 LATE_AFTER = _dt.timedelta(days=28)
+SALE_COLUMNS = [f.name for f in RAW_SALES.fields]
+# What the fact keeps of a valid sale: the delivered columns, its keys and what the views are built from.
+KEPT = list(dict.fromkeys([*SALE_COLUMNS, *warehouse.FACT_COLUMNS, "order_date", "region", "item_name"]))
 
 
 def content_id() -> Column:
@@ -45,6 +48,11 @@ def content_id() -> Column:
     return F.struct(F.xxhash64(nulls, *SALE_CONTENT).alias("a"), F.xxhash64(F.lit("b"), nulls, *SALE_CONTENT).alias("b"))
 
 
+def total(money: str) -> Column:
+    """The sum of a money column, 0 where it has no value."""
+    return F.coalesce(F.sum(money), F.lit(0).cast("decimal(20,2)"))
+
+
 class SalesStream:
     """Micro-batch ingest of sale loads from ``landing_dir`` into tables under ``state_dir``."""
 
@@ -61,7 +69,7 @@ class SalesStream:
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         """Replace the partition of ``batch_id``, written by its path, as Spark would sort rows to find partitions."""
-        df.write.mode("overwrite").parquet(f"{self._path(name)}/batch_id={batch_id}")
+        df.write.mode("overwrite").option("compression", "zstd").parquet(f"{self._path(name)}/batch_id={batch_id}")
 
     def _read(self, name: str) -> DataFrame | None:
         try:
@@ -74,6 +82,10 @@ class SalesStream:
         df = self._read(name)
         return None if df is None else df.where(F.col("batch_id") < batch_id).drop("batch_id")
 
+    def _of_batch(self, name: str, batch_id: int) -> DataFrame:
+        """The rows that ``batch_id`` wrote."""
+        return self._read(name).where(F.col("batch_id") == batch_id).drop("batch_id")
+
     def _snapshot(self, name: str, batch_id: int) -> DataFrame | None:
         """The state snapshot as of the batch before ``batch_id``."""
         df = self._read(name)
@@ -106,24 +118,19 @@ class SalesStream:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         self._write(batch.withColumn("content", content_id()), "received", batch_id)
-        # The stored rows carry their ids, so these are worked out once.
-        rows = self._read("received").where(F.col("batch_id") == batch_id).drop("batch_id")
-        repeated = self._repeated(batch_id).persist()
-        late = repeated.where(F.col("load") < F.col("known_load"))
-        self._write(late.select("content", F.col("known_load").alias("loaded_at")), "overtaken", batch_id)
+        self._write(self._repeated(batch_id), "repeated", batch_id)
         # A load may arrive in several batches, so only an earlier load makes a row a redelivery.
         again = F.coalesce(F.least("load", "known_load") < F.col("loaded_at"), F.lit(False))
-        rows = rows.join(repeated, "content", "left").withColumn("redelivered", again).drop("load", "known_load")
-        judged = warehouse.judge_marked(rows, self.dims).persist()
+        rows = self._of_batch("received", batch_id).join(self._of_batch("repeated", batch_id), "content", "left")
+        marked = rows.select(*SALE_COLUMNS, again.alias("redelivered"))
+        judged = warehouse.judge_marked(marked, self.dims).select(*KEPT, "reason").persist()
         try:
-            valid = warehouse.valid_sales(judged)
-            self._write(valid, "fact", batch_id)
-            quarantined = judged.where(F.col("reason").isNotNull())
-            self._write(quarantined.select(*[f.name for f in RAW_SALES.fields], "content", "reason"), "quarantine", batch_id)
-            self._update_states(valid, self._taken_back(batch_id), batch_id)
+            self._write(judged.where(F.col("reason").isNull()).drop("reason"), "fact", batch_id)
+            self._write(judged.where(F.col("reason").isNotNull()).select(*SALE_COLUMNS, "reason"), "quarantine", batch_id)
         finally:
             judged.unpersist()
-            repeated.unpersist()
+        # The states read only the columns they need of the written rows.
+        self._update_states(self._of_batch("fact", batch_id), self._taken_back(batch_id), batch_id)
 
     def _repeated(self, batch_id: int) -> DataFrame:
         """Contents of the batch that came in more than one load, with its own and the known first ``load``.
@@ -134,18 +141,20 @@ class SalesStream:
         loads = self._read("received").where(F.col("batch_id") <= batch_id).groupBy("content").agg(
             F.min(F.when(now, F.col("loaded_at"))).alias("load"),
             F.min(F.when(~now, F.col("loaded_at"))).alias("known_load"),
-            F.min("loaded_at").alias("first"),
             F.max("loaded_at").alias("last"),
         )
-        return loads.where(F.col("load").isNotNull() & (F.col("first") < F.col("last"))).drop("first", "last")
+        several = F.least("load", "known_load") < F.col("last")
+        return loads.where(F.col("load").isNotNull() & several).drop("last")
+
+    @staticmethod
+    def _overtaken(repeated: DataFrame) -> DataFrame:
+        """Contents and load times of rows whose copies of an earlier load came in a later batch."""
+        return repeated.where(F.col("load") < F.col("known_load")).select("content", F.col("known_load").alias("loaded_at"))
 
     def _taken_back(self, batch_id: int) -> DataFrame | None:
         """Fact rows of earlier batches whose contents this batch brings from an earlier load."""
-        overtaken, fact = self._read("overtaken"), self._before("fact", batch_id)
-        if overtaken is None or fact is None:
-            return None
-        now = overtaken.where(F.col("batch_id") == batch_id).select("content", "loaded_at")
-        return None if now.isEmpty() else fact.join(now, ["content", "loaded_at"], "left_semi")
+        fact, now = self._before("fact", batch_id), self._overtaken(self._of_batch("repeated", batch_id))
+        return None if now.isEmpty() else fact.withColumn("content", content_id()).join(now, ["content", "loaded_at"], "left_semi").drop("content")
 
     # ------------------------------------------------------------------ states
 
@@ -167,85 +176,80 @@ class SalesStream:
         Rows taken back count less. Their contents stay, by copies of an earlier
         load, so the first and last dates and the distinct keys stay as well.
         """
-        money0 = F.lit(0).cast("decimal(20,2)")
         counted = valid.withColumn("lines", F.lit(1))
         if taken_back is not None:
             less = taken_back.withColumn("lines", F.lit(-1)).withColumn("total_price", (-F.col("total_price")).cast("decimal(10,2)"))
             counted = counted.unionByName(less)
-        first = valid.groupBy("customer_id").agg(F.min("order_date").alias("first_purchase_date"))
-        self._merge("first_purchase", batch_id, first, ["customer_id"], [F.min("first_purchase_date").alias("first_purchase_date")])
 
-        pick = flat.latest_first_order("order_date", "region")
-        in_region = valid.groupBy("customer_id", "region").agg(F.max("order_date").alias("order_date"))
-        latest = in_region.groupBy("customer_id").agg(F.min(pick).alias("pick"))
-        self._merge("latest_region", batch_id, latest, ["customer_id"], [F.min("pick").alias("pick")])
-
-        rfm_part = counted.groupBy("customer_id").agg(
+        customers = counted.groupBy("customer_id", "region").agg(
+            F.min("order_date").alias("first_sale"),
             F.max("order_date").alias("last_sale"),
             F.coalesce(F.sum(F.when(F.col("order_id").isNotNull(), F.col("lines"))), F.lit(0)).alias("frequency"),
-            F.coalesce(F.sum("total_price"), money0).alias("monetary"),
-        )
-        self._merge(
-            "rfm", batch_id, rfm_part, ["customer_id"],
-            [F.max("last_sale").alias("last_sale"), F.sum("frequency").alias("frequency"), F.sum("monetary").alias("monetary")],
+            total("total_price").alias("monetary"),
         )
+        self._merge("customers", batch_id, customers, ["customer_id", "region"], [
+            F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale"),
+            F.sum("frequency").alias("frequency"), F.sum("monetary").alias("monetary"),
+        ])
 
         daily = counted.groupBy(F.to_date("order_date").alias("order_date"), "region").agg(F.sum("total_price").alias("revenue"))
         self._merge("daily", batch_id, daily, ["order_date", "region"], [F.sum("revenue").alias("revenue")])
 
         monday = week_start(F.col("order_date")).alias("monday")
-        weekly = counted.groupBy(monday).agg(F.coalesce(F.sum("total_price"), money0).alias("revenue"))
-        self._merge("weekly_revenue", batch_id, weekly, ["monday"], [F.sum("revenue").alias("revenue")])
         self._write(valid.where(F.col("order_id").isNotNull()).select(monday, "order_id").distinct(), "weekly_orders", batch_id)
 
         items = counted.where(F.col("item_name").isNotNull()).groupBy("item_name").agg(F.sum("lines").alias("lines"))
         self._merge("items", batch_id, items, ["item_name"], [F.sum("lines").alias("lines")])
 
-        kpi = counted.agg(F.coalesce(F.sum("total_price"), money0).alias("revenue")).withColumn("k", F.lit(1))
-        self._merge("kpi", batch_id, kpi, ["k"], [F.sum("revenue").alias("revenue")])
-
     # ------------------------------------------------------------------ views
 
     def _valid(self) -> DataFrame:
         """All valid rows, without those that an earlier load has overtaken."""
-        fact, overtaken = self.all_deltas("fact"), self.all_deltas("overtaken")
-        return fact if overtaken is None else fact.join(overtaken, ["content", "loaded_at"], "left_anti")
+        fact, overtaken = self.all_deltas("fact"), self._overtaken(self.all_deltas("repeated"))
+        if overtaken.isEmpty():
+            return fact
+        return fact.withColumn("content", content_id()).join(overtaken, ["content", "loaded_at"], "left_anti").drop("content")
 
     def fact(self) -> DataFrame:
         return warehouse.fact_sales_of_valid(self._valid())
 
     def quarantine(self) -> DataFrame:
         """Every row left out of the fact, with its first reason."""
-        rows, overtaken = self.all_deltas("quarantine"), self.all_deltas("overtaken")
-        if overtaken is not None:
-            taken_back = self.all_deltas("fact").join(overtaken, ["content", "loaded_at"], "left_semi")
+        rows, overtaken = self.all_deltas("quarantine"), self._overtaken(self.all_deltas("repeated"))
+        if not overtaken.isEmpty():
+            rows = rows.withColumn("content", content_id())
+            fact = self.all_deltas("fact").withColumn("content", content_id())
+            taken_back = fact.join(overtaken, ["content", "loaded_at"], "left_semi")
             rows = rows.unionByName(taken_back.withColumn("reason", F.lit("redelivered")).select(*rows.columns))
             late = overtaken.distinct().withColumn("late", F.lit("redelivered"))
             rows = rows.join(late, ["content", "loaded_at"], "left").withColumn("reason", F.coalesce("late", "reason"))
-        return rows.select(*[f.name for f in RAW_SALES.fields], "reason")
+        return rows.select(*SALE_COLUMNS, "reason")
 
     def first_purchase(self) -> DataFrame:
-        return self.latest("first_purchase").select("customer_id", "first_purchase_date")
+        return self.latest("customers").groupBy("customer_id").agg(F.min("first_sale").alias("first_purchase_date"))
 
     def latest_region(self) -> DataFrame:
-        return self.latest("latest_region").select("customer_id", F.col("pick.r").alias("region"))
+        pick = flat.latest_first_order("last_sale", "region")
+        return self.latest("customers").groupBy("customer_id").agg(F.min(pick).alias("pick")).select(
+            "customer_id", F.col("pick.r").alias("region")
+        )
 
     def rfm_metrics(self) -> DataFrame:
-        state = self.latest("rfm")
+        state = self.latest("customers")
         top = state.agg(F.max("last_sale")).first()[0]
         ref = local_time(top + _dt.timedelta(days=1))
-        return state.select(
-            "customer_id",
-            whole_days_between(F.col("last_sale"), ref).alias("recency"),
-            F.col("frequency").cast("bigint").alias("frequency"),
-            F.col("monetary").cast("decimal(20,2)").alias("monetary"),
+        return state.groupBy("customer_id").agg(
+            whole_days_between(F.max("last_sale"), ref).alias("recency"),
+            F.sum("frequency").cast("bigint").alias("frequency"),
+            F.sum("monetary").cast("decimal(20,2)").alias("monetary"),
         )
 
     def sales_daily(self) -> DataFrame:
         return self.latest("daily").select("order_date", "region", F.col("revenue").cast("decimal(20,2)").alias("revenue"))
 
     def weekly_sales_summary(self) -> DataFrame:
-        revenue = self.latest("weekly_revenue")
+        monday = week_start(F.col("order_date")).alias("monday")
+        revenue = self.latest("daily").groupBy(monday).agg(total("revenue").alias("revenue"))
         orders = self.all_deltas("weekly_orders").groupBy("monday").agg(F.count_distinct("order_id").alias("total_orders"))
         return revenue.join(orders, "monday", "left").select(
             week_label(F.col("monday")).alias("week"),
@@ -260,9 +264,9 @@ class SalesStream:
         return top.select(F.row_number().over(w).alias("rank"), "item_name", F.col("lines").cast("bigint"))
 
     def kpi_summary(self) -> DataFrame:
-        revenue = self.latest("kpi").select(F.col("revenue").cast("decimal(20,2)").alias("total_revenue"))
+        revenue = self.latest("daily").agg(total("revenue").cast("decimal(20,2)").alias("total_revenue"))
         orders = self.all_deltas("weekly_orders").agg(F.count_distinct("order_id").alias("total_orders"))
-        customers = self.latest("first_purchase").agg(F.count(F.lit(1)).alias("total_customers"))
+        customers = self.latest("customers").agg(F.count_distinct("customer_id").alias("total_customers"))
         # Three one-row frames side by side.
         one = revenue.withColumn("k", F.lit(1)).join(orders.withColumn("k", F.lit(1)), "k").join(
             customers.withColumn("k", F.lit(1)), "k"
