@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from tillscope.operators import warehouse
 from tillscope.plans.star import build_dimensions
 from tillscope.sources.raw import RAW_SCHEMAS
 from tillscope.streaming.sales_stream import SalesStream
@@ -98,3 +99,22 @@ def test_views_of_customers_are_read_from_one_state(spark, dims, tmp_path):
     assert tuple(stream.first_purchase().first()) == ("C1", dt.datetime(2020, 1, 2, 10))
     assert tuple(stream.latest_region().first()) == ("C1", "EAST")
     assert tuple(stream.rfm_metrics().first()) == ("C1", 1, 3, 0)
+
+
+def test_only_sales_are_shuffled_to_find_their_times(spark, dims, tmp_path):
+    stream = SalesStream(spark, f"{tmp_path}/landing", f"{tmp_path}/state", dims)
+    sales = spark.createDataFrame([_sale("O1", "T1", 0), _sale("O2", "T9", 0)], RAW_SCHEMAS["raw_sales"])
+    timed = warehouse._with_times(sales, stream.dims)
+    plan = timed._jdf.queryExecution().executedPlan().toString()
+    assert sum("hashpartitioning(time_id" in line and "ENSURE_REQUIREMENTS" in line for line in plan.splitlines()) == 1
+    assert {r["order_id"]: r["time_key"] for r in timed.collect()} == {"O1": 1, "O2": None}
+
+
+def test_a_state_is_aggregated_once(spark, dims, tmp_path, monkeypatch):
+    stream, parts = SalesStream(spark, f"{tmp_path}/landing", f"{tmp_path}/state", dims), {}
+    merge = stream._merge
+    monkeypatch.setattr(stream, "_merge", lambda name, batch, part, *how: (parts.update({name: part.count()}), merge(name, batch, part, *how)))
+    sales = spark.createDataFrame([_sale("O1", "T1", 0), _sale("O2", "T1", 0)], RAW_SCHEMAS["raw_sales"])
+    stream.process_batch(sales, 0)
+    assert parts == {"customers": 2, "daily": 2, "items": 2}
+    assert stream.top_items().first()["lines"] == 2

@@ -25,6 +25,7 @@ own checkpoint records which files each batch holds.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ..functions.dates import local_time, week_label, week_start, whole_days_between
 from ..operators import flat, warehouse
+from ..settings import shuffle_partitions
 from ..sources.raw import RAW_SALES, SALE_CONTENT
 
 LATE_AFTER = _dt.timedelta(days=28)
@@ -60,7 +62,14 @@ class SalesStream:
         self.spark = spark
         self.landing_dir = landing_dir.rstrip("/")
         self.state_dir = state_dir.rstrip("/")
-        self.dims = dims
+        self._given_dims = dims
+
+    @cached_property
+    def dims(self) -> dict[str, DataFrame]:
+        """The dimensions; times, the largest one, are shuffled once and not again for each batch."""
+        times = self._given_dims["dim_time"].repartition(shuffle_partitions(self.spark), "time_id").persist()
+        times.count()  # joins use the partitioning of a cached table only after it is filled
+        return self._given_dims | {"dim_time": times}
 
     # ------------------------------------------------------------------ storage
 
@@ -141,9 +150,9 @@ class SalesStream:
         loads = self._read("received").where(F.col("batch_id") <= batch_id).groupBy("content").agg(
             F.min(F.when(now, F.col("loaded_at"))).alias("load"),
             F.min(F.when(~now, F.col("loaded_at"))).alias("known_load"),
-            F.max("loaded_at").alias("last"),
+            F.max(F.when(now, F.col("loaded_at"))).alias("last"),
         )
-        several = F.least("load", "known_load") < F.col("last")
+        several = F.least("load", "known_load") < F.greatest("last", "known_load")
         return loads.where(F.col("load").isNotNull() & several).drop("last")
 
     @staticmethod
@@ -159,6 +168,7 @@ class SalesStream:
     # ------------------------------------------------------------------ states
 
     def _merge(self, name: str, batch_id: int, part: DataFrame, keys: list[str], aggs) -> None:
+        """Write the state with ``part`` added, whose rows are aggregated together with the state's own."""
         prev = self._snapshot(name, batch_id)
         both = part if prev is None else prev.select(*part.columns).unionByName(part)
         merged = both.groupBy(*keys).agg(*aggs)
@@ -181,24 +191,28 @@ class SalesStream:
             less = taken_back.withColumn("lines", F.lit(-1)).withColumn("total_price", (-F.col("total_price")).cast("decimal(10,2)"))
             counted = counted.unionByName(less)
 
-        customers = counted.groupBy("customer_id", "region").agg(
-            F.min("order_date").alias("first_sale"),
-            F.max("order_date").alias("last_sale"),
-            F.coalesce(F.sum(F.when(F.col("order_id").isNotNull(), F.col("lines"))), F.lit(0)).alias("frequency"),
-            total("total_price").alias("monetary"),
+        order_lines = F.when(F.col("order_id").isNotNull(), F.col("lines")).otherwise(0)
+        customers = counted.select(
+            "customer_id",
+            "region",
+            F.col("order_date").alias("first_sale"),
+            F.col("order_date").alias("last_sale"),
+            order_lines.cast("bigint").alias("frequency"),
+            F.coalesce("total_price", F.lit(0)).cast("decimal(20,2)").alias("monetary"),
         )
         self._merge("customers", batch_id, customers, ["customer_id", "region"], [
             F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale"),
             F.sum("frequency").alias("frequency"), F.sum("monetary").alias("monetary"),
         ])
 
-        daily = counted.groupBy(F.to_date("order_date").alias("order_date"), "region").agg(F.sum("total_price").alias("revenue"))
+        revenue = F.col("total_price").cast("decimal(20,2)").alias("revenue")
+        daily = counted.select(F.to_date("order_date").alias("order_date"), "region", revenue)
         self._merge("daily", batch_id, daily, ["order_date", "region"], [F.sum("revenue").alias("revenue")])
 
         monday = week_start(F.col("order_date")).alias("monday")
         self._write(valid.where(F.col("order_id").isNotNull()).select(monday, "order_id").distinct(), "weekly_orders", batch_id)
 
-        items = counted.where(F.col("item_name").isNotNull()).groupBy("item_name").agg(F.sum("lines").alias("lines"))
+        items = counted.where(F.col("item_name").isNotNull()).select("item_name", F.col("lines").cast("bigint").alias("lines"))
         self._merge("items", batch_id, items, ["item_name"], [F.sum("lines").alias("lines")])
 
     # ------------------------------------------------------------------ views
